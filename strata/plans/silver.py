@@ -7,7 +7,7 @@ other four are single-pass projections with no exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import AS_OF, LOADED_AT
@@ -27,6 +27,7 @@ from strata.functions import (
     split_key,
 )
 from strata.operators import close_validity, keep_latest
+from strata.sources.raw import read_table
 
 
 def _stamp(loaded_at: str):
@@ -142,3 +143,30 @@ def silver_table(name: str, bronze: DataFrame, as_of: str = AS_OF, loaded_at: st
     if name == "erp_cust_az12":
         return silver_demographics(bronze, as_of, loaded_at)
     return SILVER_RULES[name](bronze, loaded_at)
+
+
+# Query entry points over a folder of raw tables.
+
+
+def silver_customers_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_customers(read_table(spark, source_dir, "crm_cust_info"))
+
+
+def silver_products_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_products(read_table(spark, source_dir, "crm_prd_info"))
+
+
+def silver_sales_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_sales(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def silver_demographics_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_demographics(read_table(spark, source_dir, "erp_cust_az12"))
+
+
+def silver_locations_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_locations(read_table(spark, source_dir, "erp_loc_a101"))
+
+
+def silver_categories_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver_categories(read_table(spark, source_dir, "erp_px_cat_g1v2"))

@@ -85,6 +85,26 @@ class Warehouse:
         return gold.customer_report(self.fact_sales, self.dim_customers, self.as_of)
 
 
+# Query entry points over a folder of raw tables.
+
+
+def dim_customers_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Warehouse(spark, source_dir).dim_customers
+
+
+def dim_products_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Warehouse(spark, source_dir).dim_products
+
+
+def fact_sales_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Warehouse(spark, source_dir).fact_sales
+
+
+def customer_report_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship per-customer report built from the raw tables in ``source_dir``."""
+    return Warehouse(spark, source_dir).report_customers
+
+
 # The silver and gold layers stated in SQL over the raw tables (registered as
 # views under their table names).  Query statements below and in the other
 # plan modules are written against these names and prefixed by
