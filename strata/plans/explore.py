@@ -16,7 +16,7 @@ from strata import AS_OF
 from strata.functions import int_avg, year_diff
 from strata.operators import lookup_join, measure_by, top_n
 from strata.plans.warehouse import Warehouse
-from strata.sources.raw import FEED_TABLES, read_table
+from strata.sources.raw import BRONZE_SCHEMAS, FEED_TABLES, SALES_FEED_LINES_SCHEMA, read_table
 
 PROFILED_TABLES = FEED_TABLES + ("sales_feed_lines",)
 
@@ -415,3 +415,21 @@ FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 GROUP BY c.customer_key, c.first_name, c.last_name
 ORDER BY total_orders ASC, c.customer_key ASC NULLS FIRST LIMIT 3
 """
+
+
+def _profile_statement() -> str:
+    schemas = dict(BRONZE_SCHEMAS, sales_feed_lines=SALES_FEED_LINES_SCHEMA)
+    spark_names = {"BIGINT": "bigint", "INT": "int", "STRING": "string", "DATE": "date", "TIMESTAMP_NTZ": "timestamp_ntz"}
+    parts = []
+    for table in PROFILED_TABLES:
+        for pos, field in enumerate(schemas[table].split(","), start=1):
+            col, kind = field.split()
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, {pos} AS ordinal_position, "
+                f"'{spark_names[kind]}' AS data_type, count(*) AS row_count, count(*) - count({col}) AS null_count FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+# Column profile of the raw tables, stated against their declared schemas.
+PROFILE_TABLES_SQL = _profile_statement()

@@ -326,7 +326,7 @@ SELECT prd_id, count(*) AS occurrences FROM crm_prd_info GROUP BY prd_id
 HAVING prd_id IS NULL OR count(*) > 1
 """
 UNTRIMMED_VALUES_SQL = """
-, melted AS (
+SELECT table_name, column_name, value, count(*) AS occurrences FROM (
   SELECT 'crm_cust_info' AS table_name, 'cst_firstname' AS column_name, cst_firstname AS value FROM crm_cust_info
   UNION ALL SELECT 'crm_cust_info', 'cst_lastname', cst_lastname FROM crm_cust_info
   UNION ALL SELECT 'crm_prd_info', 'prd_nm', prd_nm FROM crm_prd_info
@@ -334,19 +334,18 @@ UNTRIMMED_VALUES_SQL = """
   UNION ALL SELECT 'crm_sales_details', 'sls_prd_key', sls_prd_key FROM crm_sales_details
   UNION ALL SELECT 'erp_px_cat_g1v2', 'cat', cat FROM erp_px_cat_g1v2
   UNION ALL SELECT 'erp_px_cat_g1v2', 'subcat', subcat FROM erp_px_cat_g1v2
-  UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM erp_px_cat_g1v2)
-SELECT table_name, column_name, value, count(*) AS occurrences FROM melted
+  UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM erp_px_cat_g1v2) melted
 WHERE value <> trim(value, ' ') GROUP BY ALL
 """
 VALUE_DOMAINS_SQL = """
-, melted AS (
+SELECT table_name, column_name, value, count(*) AS occurrences FROM (
   SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name, cst_marital_status AS value FROM crm_cust_info
   UNION ALL SELECT 'crm_cust_info', 'cst_gndr', cst_gndr FROM crm_cust_info
   UNION ALL SELECT 'crm_prd_info', 'prd_line', prd_line FROM crm_prd_info
   UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM erp_px_cat_g1v2
   UNION ALL SELECT 'erp_loc_a101', 'cntry', cntry FROM erp_loc_a101
-  UNION ALL SELECT 'dim_customers', 'gender', gender FROM dim_customers)
-SELECT table_name, column_name, value, count(*) AS occurrences FROM melted GROUP BY ALL
+  UNION ALL SELECT 'dim_customers', 'gender', gender FROM dim_customers) melted
+GROUP BY ALL
 """
 PRODUCT_COST_CHECK_SQL = "SELECT prd_id, prd_key, prd_cost FROM crm_prd_info WHERE prd_cost IS NULL OR prd_cost < 0"
 PRODUCT_DATE_ORDER_CHECK_SQL = "SELECT * FROM crm_prd_info WHERE prd_end_dt < prd_start_dt"
@@ -355,11 +354,10 @@ SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_ship_dt, sls_due_dt FROM silv
 WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
 """
 INVALID_INT_DATES_SQL = """
-, melted AS (
+SELECT column_name, nullif(v, 0) AS bad_value, count(*) AS occurrences FROM (
   SELECT 'sls_order_dt' AS column_name, sls_order_dt AS v FROM crm_sales_details
   UNION ALL SELECT 'sls_ship_dt', sls_ship_dt FROM crm_sales_details
-  UNION ALL SELECT 'sls_due_dt', sls_due_dt FROM crm_sales_details)
-SELECT column_name, nullif(v, 0) AS bad_value, count(*) AS occurrences FROM melted
+  UNION ALL SELECT 'sls_due_dt', sls_due_dt FROM crm_sales_details) melted
 WHERE v IS NOT NULL AND (v <= 0 OR length(CAST(v AS VARCHAR)) <> 8 OR v NOT BETWEEN 19900101 AND 20300101
                          OR try_strptime(CAST(v AS VARCHAR), '%Y%m%d') IS NULL)
 GROUP BY ALL
@@ -400,21 +398,21 @@ WHERE r.sls_sales IS NULL OR r.sls_quantity IS NULL OR r.sls_price IS NULL
    OR CAST(r.sls_sales AS BIGINT) <> CAST(r.sls_quantity AS BIGINT) * r.sls_price
 """
 _ENRICHED = """
-, enriched AS (
-  SELECT c.cst_id, c.cst_gndr, d.gen FROM silver_customers c
-  LEFT JOIN silver_demographics d ON c.cst_key = d.cid
-  LEFT JOIN silver_locations l ON c.cst_key = l.cid)
-"""
-CUSTOMER_JOIN_FANOUT_SQL = _ENRICHED + """
-SELECT cst_id AS customer_id, count(*) AS occurrences FROM enriched GROUP BY cst_id HAVING count(*) > 1
+(SELECT c.cst_id, c.cst_gndr, d.gen FROM silver_customers c
+ LEFT JOIN silver_demographics d ON c.cst_key = d.cid
+ LEFT JOIN silver_locations l ON c.cst_key = l.cid) enriched
 """
+CUSTOMER_JOIN_FANOUT_SQL = (
+    "SELECT cst_id AS customer_id, count(*) AS occurrences FROM" + _ENRICHED + "GROUP BY cst_id HAVING count(*) > 1"
+)
 PRODUCT_JOIN_FANOUT_SQL = """
 SELECT product_number, count(*) AS occurrences FROM dim_products GROUP BY product_number HAVING count(*) > 1
 """
-GENDER_CONFLICTS_SQL = _ENRICHED + """
-SELECT cst_gndr AS crm_gender, gen AS erp_gender, coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a') AS gender
-FROM enriched ORDER BY crm_gender ASC NULLS FIRST, erp_gender ASC NULLS FIRST
-"""
+GENDER_CONFLICTS_SQL = (
+    "SELECT cst_gndr AS crm_gender, gen AS erp_gender, coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a') AS gender FROM"
+    + _ENRICHED
+    + "ORDER BY crm_gender ASC NULLS FIRST, erp_gender ASC NULLS FIRST"
+)
 UNCATEGORIZED_PRODUCTS_SQL = """
 SELECT prd_id, cat_id, prd_key FROM silver_products p
 WHERE NOT EXISTS (SELECT 1 FROM silver_categories k WHERE k.id = p.cat_id)
@@ -439,3 +437,27 @@ UNSOLD_PRODUCTS_SQL = """
 SELECT product_key, product_number, product_name FROM dim_products p
 WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.product_key = p.product_key)
 """
+
+_SCORECARD_STATEMENTS = {
+    "customer_key_check": CUSTOMER_KEY_CHECK_SQL,
+    "product_key_check": PRODUCT_KEY_CHECK_SQL,
+    "untrimmed_values": UNTRIMMED_VALUES_SQL,
+    "product_cost_check": PRODUCT_COST_CHECK_SQL,
+    "product_date_order_check": PRODUCT_DATE_ORDER_CHECK_SQL,
+    "sales_date_order_check": SALES_DATE_ORDER_CHECK_SQL,
+    "invalid_int_dates": INVALID_INT_DATES_SQL,
+    "birthdate_range_check": BIRTHDATE_RANGE_CHECK_SQL,
+    "sales_rule_check": SALES_RULE_CHECK_SQL,
+    "customer_join_fanout": CUSTOMER_JOIN_FANOUT_SQL,
+    "product_join_fanout": PRODUCT_JOIN_FANOUT_SQL,
+    "uncategorized_products": UNCATEGORIZED_PRODUCTS_SQL,
+    "orphan_sales_products": ORPHAN_SALES_PRODUCTS_SQL,
+    "orphan_sales_customers": ORPHAN_SALES_CUSTOMERS_SQL,
+    "orphan_erp_customers": ORPHAN_ERP_CUSTOMERS_SQL,
+    "fact_integrity_check": FACT_INTEGRITY_CHECK_SQL,
+    "unsold_products": UNSOLD_PRODUCTS_SQL,
+}
+QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS failing_rows, count(*) = 0 AS passed FROM ({sql.strip()})"
+    for name, sql in _SCORECARD_STATEMENTS.items()
+)

@@ -25,12 +25,14 @@ class Warehouse:
         bronze: dict[str, DataFrame] | None = None,
         as_of: str = AS_OF,
         loaded_at: str = LOADED_AT,
+        silver_tables: dict[str, DataFrame] | None = None,
     ):
-        if source_dir is None and bronze is None:
-            raise ValueError("give a source folder or bronze DataFrames")
+        if source_dir is None and bronze is None and silver_tables is None:
+            raise ValueError("give a source folder, bronze DataFrames or silver DataFrames")
         self.spark = spark
         self.source_dir = source_dir
         self._bronze = dict(bronze or {})
+        self._silver = dict(silver_tables or {})
         self.as_of = as_of
         self.loaded_at = loaded_at
 
@@ -42,6 +44,9 @@ class Warehouse:
         return self._bronze[name]
 
     def silver(self, name: str) -> DataFrame:
+        """The silver table of the bronze table ``name`` (given, or cleaned from bronze)."""
+        if name in self._silver:
+            return self._silver[name]
         return silver.silver_table(name, self.bronze(name), self.as_of, self.loaded_at)
 
     @cached_property
