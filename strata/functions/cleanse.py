@@ -35,13 +35,18 @@ def parse_int_date(raw: Column) -> Column:
     """Turn a ``yyyymmdd`` integer into a DATE.
 
     NULL, 0, anything that is not exactly eight characters as decimal text,
-    and impossible dates such as 20230231 all become NULL.
+    and impossible dates such as 20230231 all become NULL.  Only positive
+    eight-digit integers can be dates; year, month and day are taken apart
+    with integer arithmetic and checked against the month's length before
+    ``make_date`` runs, so no string is parsed and nothing can raise.
     """
-    text = raw.cast("string")
-    return F.when(
-        (raw != 0) & (F.length(text) == 8),
-        F.try_to_date(text, "yyyyMMdd"),
-    )
+    v = raw.cast("int")
+    year = int_div(v, F.lit(10000)).cast("int")
+    month = F.pmod(int_div(v, F.lit(100)), F.lit(100)).cast("int")
+    day = F.pmod(v, F.lit(100)).cast("int")
+    shape_ok = v.between(10000000, 99999999) & month.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(shape_ok, F.when(day.between(1, month_days), F.make_date(year, month, day)))
 
 
 def _expected_amount(quantity: Column, price: Column) -> Column:

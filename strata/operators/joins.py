@@ -6,15 +6,20 @@ so that no single task receives a large share of the big side:
 
 * NULL keys never match; they are spread over ``salts`` partitions by a
   deterministic hash of the row instead of all hashing to one partition.
-* Keys holding at least ``hot_share`` of the rows (at most ``1/hot_share``
-  keys, so the list is bounded) are salted on the big side, and only the
-  matching dimension rows are replicated once per salt.
+* Keys holding at least ``hot_share`` of the rows are salted on the big
+  side, and only the matching dimension rows are replicated once per salt.
+  Hot keys are found with ``freqItems`` on a sample of the big side: the
+  frequent-items sketch returns every key above its support (false
+  positives only cost a few replicated dimension rows) and never more than
+  ``1/support`` keys, so the list brought to the driver is bounded.  The
+  sample only decides which keys to salt; every row is joined.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 128 * 1024 * 1024
@@ -31,6 +36,17 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * width
 
 
+def _hot_keys(big: DataFrame, key: str, hot_share: float, sample_fraction: float) -> DataFrame:
+    """Keys holding about ``hot_share`` of ``big``'s rows or more, as a small DataFrame."""
+    sample = big.select(key).where(F.col(key).isNotNull())
+    if sample_fraction < 1.0:
+        sample = sample.sample(fraction=sample_fraction, seed=17)
+    found = sample.stat.freqItems([key], support=max(hot_share / 2, 1e-4)).first()
+    values = [v for v in (found[0] if found else []) if v is not None]
+    schema = StructType([StructField("_hot_key", big.schema[key].dataType), StructField("_is_hot", BooleanType())])
+    return big.sparkSession.createDataFrame([(v, True) for v in values], schema)
+
+
 def lookup_join(
     big: DataFrame,
     dim: DataFrame,
@@ -40,6 +56,7 @@ def lookup_join(
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     hot_share: float = 0.01,
     salts: int = 64,
+    sample_fraction: float = 0.05,
 ) -> DataFrame:
     """``big`` joined to ``dim`` on ``big[big_key] == dim[dim_key]`` (exact).
 
@@ -53,18 +70,7 @@ def lookup_join(
     if dim_rows <= broadcast_max_rows and estimated_bytes(dim, dim_rows) <= BROADCAST_MAX_BYTES:
         return big.join(F.broadcast(dim), big[big_key] == dim[dim_key], how)
 
-    total = big.count()
-    threshold = max(1, int(total * hot_share))
-    hot = (
-        big.where(F.col(big_key).isNotNull())
-        .groupBy(F.col(big_key).alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_hot_rows"))
-        .where(F.col("_hot_rows") >= threshold)
-        .select("_hot_key")
-    )
-    # At most 1/hot_share keys pass the threshold, so this side is bounded.
-    hot_keys = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
-
+    hot_keys = F.broadcast(_hot_keys(big, big_key, hot_share, sample_fraction))
     row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     salted_big = (
         big.join(hot_keys, big[big_key] == hot_keys["_hot_key"], "left")

@@ -21,6 +21,7 @@ from strata.functions import (
     split_key,
 )
 from strata.operators import close_validity, dense_key, keep_latest, lookup_join
+from strata.operators.joins import _hot_keys
 from strata.plans.analytics import cost_band
 from strata.plans.gold import age_group, prefer_source, value_segment
 
@@ -140,6 +141,8 @@ def test_lookup_join_shuffle_path_matches_broadcast(spark):
     dim = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), (None, 5), ("zz", 6)], "dkey string, val int"
     )
+    hot = [r[0] for r in _hot_keys(big, "key", hot_share=0.01, sample_fraction=0.5).collect()]
+    assert "hot" in hot and None not in hot
     for how in ("left", "inner"):
         small = sorted(map(tuple, lookup_join(big, dim, "key", "dkey", how).collect()), key=str)
         salted = sorted(
