@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from strata.operators.sizes import row_count
+
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
@@ -66,7 +68,7 @@ def lookup_join(
     """
     if big_key == dim_key:
         raise ValueError("rename one side so the join keys have distinct names")
-    dim_rows = dim.count()
+    dim_rows = row_count(dim)
     if dim_rows <= broadcast_max_rows and estimated_bytes(dim, dim_rows) <= BROADCAST_MAX_BYTES:
         return big.join(F.broadcast(dim), big[big_key] == dim[dim_key], how)
 

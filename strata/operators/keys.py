@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sizes import remember_rows
 from strata.session import checkpoint_root
 
 _ROW_BITS = 33
@@ -34,20 +35,15 @@ def dense_key(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
-    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    sizes = dict(
+        tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )
+    offsets, running = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
     local = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    numbered = (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("long"))
-    )
-    return numbered.select(name, *df.columns)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + 1).cast("int")) if offsets else F.lit(0)
+    numbered = tagged.select((offset.cast("long") + local + 1).alias(name), *[F.col(f"`{c}`") for c in df.columns])
+    remember_rows(numbered, running)
+    return numbered

@@ -33,5 +33,14 @@ SALES_FEED_LINES_SCHEMA = "file_name STRING, received_at TIMESTAMP_NTZ, line_no
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored as ``<source_dir>/<name>.parquet``.
+
+    Tables with a declared schema are read under it, so no job is spent
+    inferring the schema from file footers.
+    """
+    reader = spark.read
+    schema = BRONZE_SCHEMAS.get(name) or (SALES_FEED_LINES_SCHEMA if name == "sales_feed_lines" else None)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
