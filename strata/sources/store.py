@@ -6,6 +6,10 @@ small Parquet file per commit; a failed or interrupted write leaves an
 unreferenced folder behind and the previous version stays current.  Several
 tables committed in one call become current together, which is how the gold
 dimensions and the fact that uses their keys are published as one unit.
+
+Commits are numbered in sequence; a store has one writer at a time (the
+load that owns it), which keeps the numbering and so the current versions
+unambiguous.
 """
 
 from __future__ import annotations
@@ -18,7 +22,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-MANIFEST_SCHEMA = "layer STRING, table_name STRING, path STRING, row_count BIGINT, committed_at TIMESTAMP_NTZ, commit_id STRING"
+MANIFEST_SCHEMA = (
+    "layer STRING, table_name STRING, path STRING, row_count BIGINT, committed_at TIMESTAMP_NTZ, commit_seq BIGINT"
+)
 
 
 @dataclass(frozen=True)
@@ -44,8 +50,9 @@ class TableStore:
     def commit(self, versions: list[Version]) -> None:
         """Make ``versions`` current, all in one manifest file."""
         now = dt.datetime.now()
-        commit_id = uuid.uuid4().hex
-        rows = [(v.layer, v.table_name, v.path, v.row_count, now, commit_id) for v in versions]
+        last = self.manifest().agg(F.max("commit_seq")).first()[0]
+        seq = (last or 0) + 1
+        rows = [(v.layer, v.table_name, v.path, v.row_count, now, seq) for v in versions]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_manifest"
         )
@@ -58,7 +65,7 @@ class TableStore:
 
     def current(self) -> DataFrame:
         """The current version of every table: (layer, table_name, path, row_count)."""
-        w = Window.partitionBy("layer", "table_name").orderBy(F.col("committed_at").desc(), F.col("commit_id").desc())
+        w = Window.partitionBy("layer", "table_name").orderBy(F.col("commit_seq").desc())
         return (
             self.manifest()
             .withColumn("_n", F.row_number().over(w))
