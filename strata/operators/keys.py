@@ -3,8 +3,9 @@
 A global ``row_number()`` moves every row into one partition.  Instead the
 rows are range-partitioned and sorted by the key order, each row is tagged
 with ``monotonically_increasing_id`` (partition index in the upper bits, row
-index in the lower bits), and the result is checkpointed so that the tags
-are fixed even if tasks are retried.  Row counts per partition (one row per
+index in the lower bits), and the tagged rows are written once as a table
+under the session's shared checkpoint folder, so the tags are fixed even if
+tasks are retried or executors are lost later.  Row counts per partition (one row per
 partition, so the table is bounded by the partition count) give running
 offsets, which are broadcast and added to each row's index.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.sizes import remember_rows
-from strata.session import checkpoint_root
+from strata.session import new_run_dir
 
 _ROW_BITS = 33
 
@@ -28,12 +29,10 @@ def dense_key(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     ``order`` should decide ties completely so the numbering is reproducible;
     rows that are equal in every ordering column are interchangeable.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    spark = df.sparkSession
+    path = new_run_dir(spark, "dense-key")
+    df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     sizes = dict(
         tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()

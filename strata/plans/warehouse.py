@@ -1,7 +1,7 @@
 """The warehouse's layers over one set of raw tables.
 
 ``Warehouse`` reads the six raw feeds (as stored Parquet tables or given
-DataFrames) and derives silver and gold lazily.  Dimensions are checkpointed
+DataFrames) and derives silver and gold lazily.  Dimensions are materialised
 once when first used, because their dense keys must not change between the
 fact and the queries that read both.
 """
