@@ -239,12 +239,16 @@ CATEGORY_SHARE_SQL = """
   SELECT p.category, sum(f.sales_amount) AS total_sales
   FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.category),
 shares AS (
-  SELECT category, total_sales, sum(total_sales) OVER () AS overall_sales,
-         CAST(round(CAST(total_sales AS DECIMAL(38,6)) * 100 / sum(total_sales) OVER (), 2) AS DECIMAL(38,2)) AS pct
-  FROM cats)
+  SELECT category, total_sales, sum(total_sales) OVER () AS overall_sales FROM cats),
+hundredths AS (
+  SELECT *, CASE WHEN (total_sales < 0) <> (overall_sales < 0) THEN -1 ELSE 1 END
+            * ((20000 * abs(CAST(total_sales AS HUGEINT)) + abs(overall_sales)) // nullif(2 * abs(CAST(overall_sales AS HUGEINT)), 0)) AS h
+  FROM shares)
 SELECT category, CAST(total_sales AS BIGINT) AS total_sales, CAST(overall_sales AS BIGINT) AS overall_sales,
-       coalesce(regexp_replace(regexp_replace(CAST(pct AS VARCHAR), '0+$', ''), '\\.$', ''), '') || '%' AS percentage_of_total
-FROM shares ORDER BY total_sales DESC NULLS LAST, category ASC NULLS FIRST
+       coalesce(CASE WHEN h < 0 THEN '-' ELSE '' END || CAST(abs(h) // 100 AS VARCHAR)
+                || CASE WHEN abs(h) % 100 = 0 THEN ''
+                        ELSE '.' || rtrim(lpad(CAST(abs(h) % 100 AS VARCHAR), 2, '0'), '0') END, '') || '%' AS percentage_of_total
+FROM hundredths ORDER BY total_sales DESC NULLS LAST, category ASC NULLS FIRST
 """
 COST_SEGMENTS_SQL = """
 SELECT CASE WHEN cost < 100 THEN 'Below 100' WHEN cost BETWEEN 100 AND 500 THEN '100-500'
