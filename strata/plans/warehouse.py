@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import AS_OF, LOADED_AT
 from strata.plans import gold, silver
 from strata.sources.raw import FEED_TABLES, read_table
+from strata.sources.store import TableStore
 
 
 class Warehouse:
@@ -26,16 +27,37 @@ class Warehouse:
         as_of: str = AS_OF,
         loaded_at: str = LOADED_AT,
         silver_tables: dict[str, DataFrame] | None = None,
+        gold_tables: dict[str, DataFrame] | None = None,
     ):
-        if source_dir is None and bronze is None and silver_tables is None:
-            raise ValueError("give a source folder, bronze DataFrames or silver DataFrames")
+        if source_dir is None and bronze is None and silver_tables is None and gold_tables is None:
+            raise ValueError("give a source folder, bronze, silver or gold DataFrames")
         self.spark = spark
         self.source_dir = source_dir
         self._bronze = dict(bronze or {})
         self._silver = dict(silver_tables or {})
+        # Published gold tables, when given, are used as they are.
+        for name, df in (gold_tables or {}).items():
+            self.__dict__[name] = df
         self.as_of = as_of
         self.loaded_at = loaded_at
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, warehouse_dir: str, as_of: str = AS_OF) -> "Warehouse":
+        """The current published tables of a warehouse folder: bronze, silver
+        and gold are read from their stored versions, nothing is rebuilt."""
+        current = {(r.layer, r.table_name): r.path for r in TableStore(spark, warehouse_dir).current().collect()}
+
+        def pick(layer: str) -> dict[str, DataFrame]:
+            return {t: spark.read.parquet(p) for (lay, t), p in current.items() if lay == layer}
+
+        return cls(
+            spark,
+            bronze=pick("bronze"),
+            silver_tables=pick("silver"),
+            gold_tables=pick("gold"),
+            as_of=as_of,
+        )
+
     def bronze(self, name: str) -> DataFrame:
         if name not in self._bronze:
             if name not in FEED_TABLES and name != "sales_feed_lines":

@@ -127,3 +127,22 @@ def test_refresh_stops_at_failing_layer_and_reruns(spark, run_dir):
 
 def test_declared_schemas_cover_every_feed():
     assert set(BRONZE_SCHEMAS) == set(FEEDS)
+
+
+def test_queries_over_published_gold_match_rebuilt_gold(spark, small_dir, run_dir):
+    from strata.plans import analytics, explore
+    from strata.plans.warehouse import Warehouse
+    from strata.sources.raw import read_table
+    from tests.compare import spark_rows
+
+    store = TableStore(spark, f"{run_dir}/wh")
+    bronze = {t: read_table(spark, small_dir, t) for t in FEED_TABLES}
+    load_silver(spark, bronze, store)
+    publish_gold(spark, {t: store.read("silver", t) for t in FEED_TABLES}, store)
+    published = Warehouse.from_store(spark, f"{run_dir}/wh")
+    rebuilt = Warehouse(spark, small_dir)
+    for fn in (analytics.monthly_sales, analytics.customer_segments):
+        assert sorted(spark_rows(fn(published.fact_sales)), key=str) == sorted(spark_rows(fn(rebuilt.fact_sales)), key=str)
+    assert sorted(spark_rows(published.report_customers), key=str) == sorted(spark_rows(rebuilt.report_customers), key=str)
+    got = spark_rows(explore.top_products(published.fact_sales, published.dim_products))
+    assert got == spark_rows(explore.top_products(rebuilt.fact_sales, rebuilt.dim_products))
