@@ -75,3 +75,9 @@ def test_approx_product_reach(layers):
     for k, (n, d) in exact.items():
         assert got[k][0] == n
         assert abs(got[k][1] - d) <= 0.1 * d, (k, got[k], d)
+
+
+def test_profile_tables_matches_statement(spark, any_dir):
+    df = explore.profile_tables_from_tables(spark, any_dir)
+    assert df.count() == 36
+    assert_same_rows(df, duck_for(any_dir), explore.PROFILE_TABLES_SQL)
