@@ -150,3 +150,14 @@ def test_lookup_join_shuffle_path_matches_broadcast(spark):
         )
         assert small == salted
         assert len(small) > 0
+
+
+def test_only_write_once_tables_have_remembered_counts(spark, small_dir):
+    from strata.operators import sizes
+    from strata.plans.warehouse import Warehouse
+    from strata.sources.raw import read_table
+
+    assert sizes._normal("file:///tmp/x") == sizes._normal("file:/tmp/x")
+    w = Warehouse(spark, small_dir)
+    assert sizes._write_once(w.dim_customers.select("customer_key", "customer_id"))
+    assert not sizes._write_once(read_table(spark, small_dir, "crm_cust_info"))
