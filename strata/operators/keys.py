@@ -5,9 +5,11 @@ rows are range-partitioned and sorted by the key order, each row is tagged
 with ``monotonically_increasing_id`` (partition index in the upper bits, row
 index in the lower bits), and the tagged rows are written once as a table
 under the session's shared checkpoint folder, so the tags are fixed even if
-tasks are retried or executors are lost later.  Row counts per partition (one row per
-partition, so the table is bounded by the partition count) give running
-offsets, which are broadcast and added to each row's index.
+tasks are retried or executors are lost later.  Row counts per partition
+(one row per partition, so the list is bounded by the partition count) give
+running offsets; they are brought to the driver once and embedded in the
+plan as a literal array, so reading the keyed table is a projection of the
+tag table with no join.
 """
 
 from __future__ import annotations
