@@ -159,6 +159,36 @@ def approx_product_reach(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     )
 
 
+def product_price_history(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product version that sold inside its validity range: order lines,
+    quantity and average price (integer, truncated) of the clean sales lines
+    whose order date falls between the version's start and end (open end for
+    the current version).
+
+    The range condition is applied after an equi-join on the product number
+    (a product has only a few versions), using the skew-aware lookup join,
+    so a product holding a large share of the lines is salted, not funnelled
+    into one task.
+    """
+    versions = products.select(
+        F.col("prd_key").alias("_version_key"), "prd_id", "prd_start_dt", "prd_end_dt"
+    )
+    lines = sales.where(F.col("sls_order_dt").isNotNull()).select("sls_prd_key", "sls_order_dt", "sls_quantity", "sls_price")
+    inside = lookup_join(lines, versions, "sls_prd_key", "_version_key", how="inner").where(
+        (F.col("sls_order_dt") >= F.col("prd_start_dt"))
+        & (F.col("prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("prd_end_dt")))
+    )
+    return (
+        inside.groupBy(F.col("sls_prd_key").alias("product_number"), "prd_id", "prd_start_dt", "prd_end_dt")
+        .agg(
+            F.count(F.lit(1)).alias("order_lines"),
+            F.sum("sls_quantity").alias("total_quantity"),
+            int_avg(F.col("sls_price")).alias("avg_price"),
+        )
+        .orderBy("product_number", "prd_start_dt", "prd_id")
+    )
+
+
 # Query entry points over a folder of raw tables.
 
 
@@ -192,6 +222,11 @@ def approx_monthly_customers_from_tables(spark: SparkSession, source_dir: str) -
     return approx_monthly_customers(Warehouse(spark, source_dir).fact_sales)
 
 
+def product_price_history_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return product_price_history(w.silver_sales, w.silver_products)
+
+
 def approx_product_reach_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_product_reach(Warehouse(spark, source_dir).fact_sales)
 
@@ -266,3 +301,12 @@ SELECT CASE WHEN lifespan >= 12 AND total_spending > 5000 THEN 'VIP'
        CAST(count(customer_key) AS BIGINT) AS total_customers
 FROM per_customer GROUP BY 1 ORDER BY total_customers DESC, customer_segment
 """
+PRODUCT_PRICE_HISTORY_SQL = """
+SELECT s.sls_prd_key AS product_number, p.prd_id, p.prd_start_dt, p.prd_end_dt,
+       count(*) AS order_lines, CAST(sum(s.sls_quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(s.sls_price) // nullif(count(s.sls_price), 0) AS BIGINT) AS avg_price
+FROM silver_sales s JOIN silver_products p ON s.sls_prd_key = p.prd_key
+WHERE s.sls_order_dt IS NOT NULL AND s.sls_order_dt >= p.prd_start_dt
+  AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
+GROUP BY 1, 2, 3, 4 ORDER BY 1, 3, 2
+"""

@@ -81,3 +81,10 @@ def test_profile_tables_matches_statement(spark, any_dir):
     df = explore.profile_tables_from_tables(spark, any_dir)
     assert df.count() == 36
     assert_same_rows(df, duck_for(any_dir), explore.PROFILE_TABLES_SQL)
+
+
+def test_product_price_history_matches_statement(spark, any_dir):
+    w = Warehouse(spark, any_dir)
+    got = analytics.product_price_history(w.silver_sales, w.silver_products)
+    assert_same_rows(got, duck_for(any_dir), with_layers(analytics.PRODUCT_PRICE_HISTORY_SQL))
+    assert got.count() > 0
