@@ -112,13 +112,17 @@ class Block:
         return start, end, np.repeat(np.arange(len(self)), np.diff(np.searchsorted(breaks, self.offsets)) + 1)
 
 
-def window_hashes(words: np.ndarray, size: int, variant: int = 0) -> np.ndarray:
-    """Hash of each window of ``size`` consecutive word hashes; two variants are independent."""
-    if len(words) < size:
-        return np.zeros(0, np.uint64)
+def range_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray, variant: int = 0) -> np.ndarray:
+    """Hash of the word hashes ``start:end`` of each range; the two variants are independent."""
     up, down = _WORD_POWERS[variant](len(words) + 1)
     sums = _running_sum(words, up[:-1])
-    return mix((sums[size:] - sums[:-size]) * down[: len(words) - size + 1])
+    return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def window_hashes(words: np.ndarray, size: int, variant: int = 0) -> np.ndarray:
+    """Hash of each window of ``size`` consecutive word hashes."""
+    start = np.arange(max(len(words) - size + 1, 0))
+    return range_hashes(words, start, start + size, variant)
 
 
 def inside_texts(word_offsets: np.ndarray, size: int) -> np.ndarray:
