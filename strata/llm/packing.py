@@ -17,8 +17,11 @@ up their place in the plan.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -33,7 +36,9 @@ from strata.session import new_run_dir
 END_OF_DOCUMENT = 0
 SEARCH_NODES = 2000  # of one filling; bounds the effort, the best filling found so far is used
 
-_CACHED_CHUNKS = 200_000
+_CACHED_CHUNKS = 1_000_000  # about 200 MB
+_SENTENCE_END = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]")
+_CAPITALISED = re.compile("[A-ZÀ-ÖØ-Þ][A-Za-zÀ-ÖØ-öø-ÿ]*")
 _PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -41,14 +46,22 @@ class _ChunkIds(dict):
     """Token ids of text between spaces, as little-endian bytes, remembered for the next occurrence.
 
     The tokenizer treats spaces only as boundaries, so the ids of a text are
-    those of its chunks in order.
+    those of its chunks in order.  It also ignores case and separates a word
+    from the full stop or comma behind it, so such chunks are put together from
+    the ids of the plain word.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        if _SENTENCE_END.fullmatch(chunk):
+            ids = self[chunk[:-1]] + self[chunk[-1]]
+        elif _CAPITALISED.fullmatch(chunk):
+            ids = self[chunk.lower()]
+        else:
+            tokens = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(chunk) <= 64:
             if len(self) >= _CACHED_CHUNKS:
                 self.clear()
@@ -56,6 +69,12 @@ class _ChunkIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _chunk_ids(tokenizer_json: str) -> _ChunkIds:
+    """One memory per worker process, kept from task to task."""
+    return _ChunkIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens: its document, number, start, length and checksum.
 
@@ -66,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, doc_id: st
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _ChunkIds(shared.value)
+        chunks = _chunk_ids(shared.value)
         for batch in batches:
             row, piece, crc, length, ids = [], [], [], [], []
             for i, value in enumerate(batch.column(1)):

@@ -36,7 +36,7 @@ def check(rows, texts, capacity, tokenizer):
 
 def test_round_trip_and_gapless_sequences(spark):
     r = random.Random(2)
-    words = ["The", "it's", "naïve", "x1234", "é", "<|endoftext|>", "ΣΑΣ", "\x1c", "a b", "don't!", "", "\t\r\n"]
+    words = ["The", "it's", "naïve", "x1234", "é", "<|endoftext|>", "ΣΑΣ", "The,", "ÉTÉ.", "end.", "a.,", "\x1c", "a b", "don't!", "", "\t\r\n"]
     texts = {i: " ".join(r.choices(words, k=r.randrange(70))) for i in range(80)} | ODD
     source = packing.read_tokenizer()
     got = packing.pack(documents(spark, texts), source, 64, with_ids=True).collect()
