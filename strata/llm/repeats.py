@@ -33,7 +33,10 @@ from strata.operators.joins import lookup_join
 WINDOW = 50
 ANCHOR = 16
 
-_RANGES = "array<struct<first: int, last: int>>"
+
+def _packed(first: str, last: str) -> Column:
+    """A range of windows as one number, which takes far less room in a list than a struct."""
+    return F.shiftleft(F.col(first).cast("long"), 32).bitwiseOR(F.col(last).cast("long"))
 
 
 def _anchors(keys: np.ndarray, span: int) -> np.ndarray:
@@ -83,8 +86,8 @@ def _expand(ranges: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and number of every window in a column of range lists; nulls have none."""
     offsets = np.diff(ranges.offsets.to_numpy()) if len(ranges) else np.zeros(0, int)
     offsets = np.where(ranges.is_null().to_numpy(zero_copy_only=False), 0, offsets)
-    flat = ranges.flatten()
-    first, last = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+    packed = ranges.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    first, last = packed >> 32, packed & 0xFFFFFFFF
     count = last - first + 1
     row = np.repeat(np.repeat(np.arange(len(ranges)), offsets), count)
     return row, np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
@@ -110,7 +113,7 @@ def _windows(text: Column, ranges: Column, window: int) -> Column:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(id, ranges)``: first and last window of each run in ``id`` that a smaller id also has.
+    """``(id, ranges)``: first and last window of each run in ``id`` that a smaller id also has, packed.
 
     ``docs`` has the columns ``id`` and ``text``.
     """
@@ -121,19 +124,19 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     placed = stored(paths.join(known, ["anchor", "content"]).where("branches or id > origin"), "placed-paths")
     repeated = placed.where("id > origin").select("id", "first", "last")
 
-    open_paths = placed.where("id = origin").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    open_paths = placed.where("id = origin").groupBy("id").agg(F.collect_list(_packed("first", "last")).alias("ranges"))
     open_paths = stored(open_paths.withColumnRenamed("id", "path_id"), "open-paths")
     texts = lookup_join(docs, open_paths, "id", "path_id", how="inner")
     windows = stored(texts.select("id", F.inline(_windows(F.col("text"), F.col("ranges"), window))), "windows")
     origins = windows.groupBy("hash1", "hash2").agg(F.min("id").alias("origin"), F.max("id").alias("latest")).where("origin < latest")
     met = windows.join(origins.drop("latest"), ["hash1", "hash2"]).where("id > origin").select("id", "first", F.col("first").alias("last"))
-    return repeated.union(met).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    return repeated.union(met).groupBy("id").agg(F.collect_list(_packed("first", "last")).alias("ranges"))
 
 
 def _remove(text: Column, ranges: Column, window: int) -> Column:
     @F.arrow_udf("kept string, n_words long, n_removed long")
     def made(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        row, number = _expand(ranges.cast(pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))))
+        row, number = _expand(ranges)
         ends = np.searchsorted(row, np.arange(len(texts) + 1))
         kept, n_words, n_removed = [], [], []
         for i, value in enumerate(texts):
