@@ -19,7 +19,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20  # texts are worked on in blocks of about this size
+BLOCK_BYTES = 1 << 19  # texts are worked on in blocks of about this size
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
