@@ -6,20 +6,23 @@ so that no single task receives a large share of the big side:
 
 * NULL keys never match; they are spread over ``salts`` partitions by a
   deterministic hash of the row instead of all hashing to one partition.
-* Keys holding at least ``hot_share`` of the rows are salted on the big
-  side, and only the matching dimension rows are replicated once per salt.
-  Hot keys are found with ``freqItems`` on a sample of the big side: the
-  frequent-items sketch returns every key above its support (false
-  positives only cost a few replicated dimension rows) and never more than
-  ``1/support`` keys, so the list brought to the driver is bounded.  The
-  sample only decides which keys to salt; every row is joined.
+* Keys that would fill half of an average shuffle partition or more are
+  salted on the big side, over as many parts as their share of the rows asks
+  for, and only the matching dimension rows are replicated once per part.
+  Their shares are counted on a sample of the big side, so there are at most
+  twice as many as partitions.  The sample only decides how to split keys;
+  every row is joined.  A big side whose keys don't repeat, such as one
+  grouped by the key, needs no search.
 """
 
 from __future__ import annotations
 
+import math
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.operators.sizes import row_count
 
@@ -38,15 +41,43 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * width
 
 
-def _hot_keys(big: DataFrame, key: str, hot_share: float, sample_fraction: float) -> DataFrame:
-    """Keys holding about ``hot_share`` of ``big``'s rows or more, as a small DataFrame."""
-    sample = big.select(key).where(F.col(key).isNotNull())
-    if sample_fraction < 1.0:
-        sample = sample.sample(fraction=sample_fraction, seed=17)
-    found = sample.stat.freqItems([key], support=max(hot_share / 2, 1e-4)).first()
-    values = [v for v in (found[0] if found else []) if v is not None]
-    schema = StructType([StructField("_hot_key", big.schema[key].dataType), StructField("_is_hot", BooleanType())])
-    return big.sparkSession.createDataFrame([(v, True) for v in values], schema)
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+class HotKeys:
+    """Keys of ``df`` that hold much of its rows, for one or several key columns.
+
+    The columns are counted together in one pass over a sample, when a join
+    first asks.  Joins of a table derived from ``df`` can share the result.
+    """
+
+    def __init__(self, df: DataFrame, keys: list[str], sample_fraction: float = 0.05):
+        self.df, self.keys, self.sample_fraction = df.select(*keys), keys, sample_fraction
+
+    @cached_property
+    def _parts(self) -> dict[str, list[tuple]]:
+        sample = self.df.sample(fraction=self.sample_fraction, seed=17) if self.sample_fraction < 1 else self.df
+        partitions = _partitions(self.df)
+        counts = sample.groupingSets([[k] for k in self.keys] + [[]], *self.keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_without")
+        )
+        rows = counts.orderBy(F.desc("_n")).limit((2 * partitions + 1) * len(self.keys) + 1).collect()
+        everything = 2 ** len(self.keys) - 1
+        total = max((r["_n"] for r in rows if r["_without"] == everything), default=0)
+        found: dict[str, list[tuple]] = {k: [] for k in self.keys}
+        for row in rows:
+            for i, key in enumerate(self.keys):
+                if row["_without"] == everything - 2 ** (len(self.keys) - 1 - i) and row[key] is not None:
+                    filled = row["_n"] / total * partitions  # average partitions that the key would fill
+                    if filled >= 0.5:
+                        found[key].append((row[key], math.ceil(2 * filled)))
+        return found
+
+    def of(self, key: str) -> DataFrame:
+        """``(_hot_key, _parts)``: each hot value of ``key`` and over how many parts to spread it."""
+        schema = StructType([StructField("_hot_key", self.df.schema[key].dataType), StructField("_parts", IntegerType())])
+        return self.df.sparkSession.createDataFrame(self._parts[key], schema)
 
 
 def lookup_join(
@@ -56,44 +87,37 @@ def lookup_join(
     dim_key: str,
     how: str = "left",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-    hot_share: float = 0.01,
-    salts: int = 64,
     sample_fraction: float = 0.05,
+    hot: HotKeys | None = None,
+    keys_repeat: bool = True,
 ) -> DataFrame:
     """``big`` joined to ``dim`` on ``big[big_key] == dim[dim_key]`` (exact).
 
     ``dim`` should be cheap to count (a checkpointed or stored table).  Its
     columns are appended; ``how`` is ``'left'`` or ``'inner'``.  The result
-    has the rows and columns of the plain join.
+    has the rows and columns of the plain join.  ``hot`` gives hot keys found
+    elsewhere, and ``keys_repeat=False`` says that there can be none.
     """
     if big_key == dim_key:
         raise ValueError("rename one side so the join keys have distinct names")
     dim_rows = row_count(dim)
     if dim_rows <= broadcast_max_rows and estimated_bytes(dim, dim_rows) <= BROADCAST_MAX_BYTES:
         return big.join(F.broadcast(dim), big[big_key] == dim[dim_key], how)
+    if not keys_repeat:
+        return big.join(dim, big[big_key] == dim[dim_key], how)
 
-    hot_keys = F.broadcast(_hot_keys(big, big_key, hot_share, sample_fraction))
-    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    hot_keys = F.broadcast((hot or HotKeys(big, [big_key], sample_fraction)).of(big_key))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    parts = F.when(F.col(f"`{big_key}`").isNull(), F.lit(_partitions(big))).otherwise(F.coalesce("_parts", F.lit(1)))
     salted_big = (
         big.join(hot_keys, big[big_key] == hot_keys["_hot_key"], "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col(big_key).isNull() | F.col("_is_hot").isNotNull(), row_hash).otherwise(F.lit(0)),
-        )
-        .drop("_hot_key", "_is_hot")
+        .withColumn("_salt", F.pmod(row_hash, parts))
+        .drop("_hot_key", "_parts")
     )
     salted_dim = (
         dim.join(hot_keys, dim[dim_key] == hot_keys["_hot_key"], "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_is_hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("_hot_key", "_is_hot")
-        .withColumnRenamed("_salt", "_dim_salt")
+        .withColumn("_dim_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
+        .drop("_hot_key", "_parts")
     )
     joined = salted_big.join(
         salted_dim,

@@ -86,7 +86,7 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
 def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's sales and its share of all sales as text like '33.33%'."""
     pre = fact.groupBy(F.col("product_key").alias("_pk")).agg(F.sum("sales_amount").alias("_sales"))
-    named = lookup_join(pre, products.select("product_key", "category"), "_pk", "product_key")
+    named = lookup_join(pre, products.select("product_key", "category"), "_pk", "product_key", keys_repeat=False)
     per_cat = named.groupBy("category").agg(F.sum("_sales").alias("total_sales"))
     overall = F.sum("total_sales").over(Window.partitionBy())
     return (

@@ -16,7 +16,7 @@ from strata import AS_OF
 from strata.functions import int_avg, year_diff
 from strata.operators import lookup_join, measure_by, top_n
 from strata.plans.warehouse import Warehouse
-from strata.sources.raw import BRONZE_SCHEMAS, FEED_TABLES, SALES_FEED_LINES_SCHEMA, read_table
+from strata.sources.raw import BRONZE_SCHEMAS, FEED_TABLES, SALES_FEED_LINES_SCHEMA
 
 PROFILED_TABLES = FEED_TABLES + ("sales_feed_lines",)
 
@@ -155,13 +155,13 @@ def avg_cost_by_category(products: DataFrame) -> DataFrame:
 def _per_product(fact: DataFrame, products: DataFrame, attrs: list[str], measures: dict) -> DataFrame:
     """Fact measures summed per product key, then joined to product attributes."""
     pre = fact.groupBy(F.col("product_key").alias("_pk")).agg(*[m.alias(n) for n, m in measures.items()])
-    return lookup_join(pre, products.select("product_key", *attrs), "_pk", "product_key")
+    return lookup_join(pre, products.select("product_key", *attrs), "_pk", "product_key", keys_repeat=False)
 
 
 def _per_customer(fact: DataFrame, customers: DataFrame, attrs: list[str], measures: dict) -> DataFrame:
     """Fact measures aggregated per customer key, then joined to customer attributes."""
     pre = fact.groupBy(F.col("customer_key").alias("_ck")).agg(*[m.alias(n) for n, m in measures.items()])
-    joined = lookup_join(pre, customers.select("customer_key", *attrs), "_ck", "customer_key")
+    joined = lookup_join(pre, customers.select("customer_key", *attrs), "_ck", "customer_key", keys_repeat=False)
     return joined.drop("customer_key").withColumnRenamed("_ck", "customer_key")
 
 
@@ -234,7 +234,8 @@ def least_active_customers(fact: DataFrame, customers: DataFrame, n: int = 3) ->
 
 
 def profile_tables_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile_tables({t: read_table(spark, source_dir, t) for t in PROFILED_TABLES})
+    """Profile of the raw tables as they are stored, not as they are declared."""
+    return profile_tables({t: spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet") for t in PROFILED_TABLES})
 
 
 def customer_countries_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata import AS_OF
 from strata.functions import int_div, month_diff, year_diff
 from strata.operators import dense_key, lookup_join
+from strata.operators.joins import HotKeys
 
 UNKNOWN = "n/a"
 
@@ -101,11 +102,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales fact: every silver sales line with the surrogate keys of its
     current product version and its customer (NULL when unknown)."""
+    hot = HotKeys(sales, ["sls_prd_key", "sls_cust_id"])
     with_product = lookup_join(
-        sales, products.select("product_key", "product_number"), "sls_prd_key", "product_number"
+        sales, products.select("product_key", "product_number"), "sls_prd_key", "product_number", hot=hot
     )
     with_customer = lookup_join(
-        with_product, customers.select("customer_key", "customer_id"), "sls_cust_id", "customer_id"
+        with_product, customers.select("customer_key", "customer_id"), "sls_cust_id", "customer_id", hot=hot
     )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -162,7 +164,7 @@ def customer_report(fact: DataFrame, customers: DataFrame, as_of: str = AS_OF) -
         )
     )
     names = customers.select("customer_key", "customer_number", "first_name", "last_name", "birthdate")
-    joined = lookup_join(per_customer, names, "_ck", "customer_key")
+    joined = lookup_join(per_customer, names, "_ck", "customer_key", keys_repeat=False)
     age = year_diff(F.col("birthdate"), as_of_date)
     lifespan = month_diff(F.col("first_order_date"), F.col("last_order_date"))
     total_sales = F.col("total_sales")

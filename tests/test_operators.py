@@ -21,7 +21,7 @@ from strata.functions import (
     split_key,
 )
 from strata.operators import close_validity, dense_key, keep_latest, lookup_join
-from strata.operators.joins import _hot_keys
+from strata.operators.joins import HotKeys
 from strata.plans.analytics import cost_band
 from strata.plans.gold import age_group, prefer_source, value_segment
 
@@ -141,14 +141,18 @@ def test_lookup_join_shuffle_path_matches_broadcast(spark):
     dim = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), (None, 5), ("zz", 6)], "dkey string, val int"
     )
-    hot = [r[0] for r in _hot_keys(big, "key", hot_share=0.01, sample_fraction=0.5).collect()]
-    assert "hot" in hot and None not in hot
+    both = HotKeys(big, ["key", "id"], sample_fraction=0.5)
+    parts = dict(map(tuple, both.of("key").collect()))
+    assert parts["hot"] > 1 and None not in parts  # a third of the rows fills several of 8 partitions
+    assert both.of("id").count() == 0
     for how in ("left", "inner"):
         small = sorted(map(tuple, lookup_join(big, dim, "key", "dkey", how).collect()), key=str)
         salted = sorted(
-            map(tuple, lookup_join(big, dim, "key", "dkey", how, broadcast_max_rows=0, salts=8).collect()), key=str
+            map(tuple, lookup_join(big, dim, "key", "dkey", how, broadcast_max_rows=0, sample_fraction=1.0).collect()), key=str
         )
         assert small == salted
+        plain = lookup_join(big, dim, "key", "dkey", how, broadcast_max_rows=0, keys_repeat=False)
+        assert sorted(map(tuple, plain.collect()), key=str) == small
         assert len(small) > 0
 
 
