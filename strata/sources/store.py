@@ -60,7 +60,9 @@ class TableStore:
     def manifest(self) -> DataFrame:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest")
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
     def current(self) -> DataFrame:

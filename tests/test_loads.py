@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from strata.plans.loads import LoadFailed, feed_path, load_bronze, load_silver, publish_gold, refresh_warehouse
+from strata.plans.loads import LoadFailed, feed_path, load_audit, load_bronze, load_silver, publish_gold, refresh_warehouse
 from strata.sources.raw import BRONZE_SCHEMAS, FEED_TABLES
 from strata.sources.store import TableStore
 
@@ -95,7 +95,7 @@ def test_silver_and_gold_loads(spark, run_dir):
     store = TableStore(spark, f"{run_dir}/wh")
     load_bronze(spark, f"{run_dir}/feeds", store)
     bronze = {t: store.read("bronze", t) for t in FEED_TABLES}
-    audit = {r.table_name: (r.rows_read, r.rows_written) for r in load_silver(spark, bronze, store).collect()}
+    audit = {r.table_name: (r.rows_read, r.rows_stored) for r in load_silver(spark, bronze, store).collect()}
     assert audit["crm_cust_info"] == (4, 2)
     assert audit["crm_sales_details"] == (3, 3)
     stamps = store.read("silver", "erp_loc_a101").select("dwh_create_date").distinct().collect()
@@ -146,3 +146,27 @@ def test_queries_over_published_gold_match_rebuilt_gold(spark, small_dir, run_di
     assert sorted(spark_rows(published.report_customers), key=str) == sorted(spark_rows(rebuilt.report_customers), key=str)
     got = spark_rows(explore.top_products(published.fact_sales, published.dim_products))
     assert got == spark_rows(explore.top_products(rebuilt.fact_sales, rebuilt.dim_products))
+
+
+def test_a_failing_table_leaves_the_others_loaded(spark, run_dir):
+    _write(f"{run_dir}/feeds", FEEDS)
+    store = TableStore(spark, f"{run_dir}/wh")
+    load_bronze(spark, f"{run_dir}/feeds", store)
+    bronze = {t: store.read("bronze", t) for t in FEED_TABLES}
+    load_silver(spark, bronze, store)
+    bronze["crm_prd_info"] = bronze["crm_prd_info"].drop("prd_cost")  # made to fail for the test
+    audit = {r.table_name: r for r in load_silver(spark, bronze, store).collect()}
+    assert {t for t, r in audit.items() if r.status == "failed"} == {"crm_prd_info"}
+    assert audit["crm_prd_info"].error and audit["crm_prd_info"].rows_stored == 3
+    assert store.read("silver", "crm_prd_info").count() == 3
+
+
+def test_audit_reports_layers_and_a_missing_feed(spark, run_dir):
+    _write(f"{run_dir}/feeds", FEEDS)
+    store = TableStore(spark, f"{run_dir}/wh")
+    good = load_audit(spark, f"{run_dir}/feeds", store).collect()
+    assert len(good) == 14 and all(r.status == "ok" and r.error is None and r.seconds >= 0 for r in good)
+    _write(f"{run_dir}/less", {t: lines for t, lines in FEEDS.items() if t != "erp_loc_a101"})
+    bad = {r.table_name: r for r in load_audit(spark, f"{run_dir}/less", store).collect()}
+    assert len(bad) == 7 and bad["all"].status == "failed"
+    assert (bad["erp_loc_a101"].rows_read, bad["erp_loc_a101"].rows_stored, bad["erp_loc_a101"].status) == (0, 2, "failed")
