@@ -7,7 +7,9 @@ to review.  ``quality_scorecard`` runs every check and counts its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from copy import copy
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import AS_OF
@@ -26,6 +28,8 @@ from strata.operators.checks import (
 )
 from strata.plans.gold import enriched_customers, prefer_source
 from strata.plans.warehouse import Warehouse
+from strata.session import new_run_dir
+from strata.sources.raw import FEED_TABLES
 
 INT_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 INT_DATE_RANGE = (19900101, 20300101)
@@ -91,16 +95,15 @@ def invalid_int_dates(w: Warehouse) -> DataFrame:
     """Integer dates that are ≤ 0, not eight characters, outside the expected
     range or impossible, counted per column and value (0 shown as NULL)."""
     lo, hi = INT_DATE_RANGE
-    melted = melt(w.bronze("crm_sales_details"), "crm_sales_details", INT_DATE_COLUMNS, "raw").select(
-        "column_name", F.col("raw").cast("int").alias("raw")
-    )
-    v = F.col("raw")
-    bad = (v <= 0) | (F.length(v.cast("string")) != 8) | ~v.between(lo, hi) | parse_int_date(v).isNull()
-    return (
-        melted.where(v.isNotNull() & bad)
-        .groupBy("column_name", F.nullif(v, F.lit(0)).alias("bad_value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
+
+    def bad(entry) -> Column:
+        v = entry["raw"]
+        return v.isNotNull() & ((v <= 0) | (F.length(v.cast("string")) != 8) | ~v.between(lo, hi) | parse_int_date(v).isNull())
+
+    # Only bad values become rows of their own.
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in INT_DATE_COLUMNS])
+    found = w.bronze("crm_sales_details").select(F.explode(F.filter(entries, bad)).alias("e"))
+    return found.groupBy("e.column_name", F.nullif("e.raw", F.lit(0)).alias("bad_value")).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def birthdate_range_check(w: Warehouse, as_of: str = AS_OF) -> DataFrame:
@@ -220,8 +223,43 @@ SCORECARD_CHECKS = {
 
 
 def quality_scorecard(w: Warehouse) -> DataFrame:
-    """Failing row count of every check, one row per check."""
-    return failing_counts({name: check(w) for name, check in SCORECARD_CHECKS.items()})
+    """Failing row count of every check, one row per check.
+
+    The fact's keys, which several checks need, are computed once and stored.
+    """
+    path = new_run_dir(w.spark, "fact-keys")
+    w.fact_sales.select("customer_key", "product_key").write.parquet(path)
+    keyed = copy(w)
+    keyed.fact_sales = w.spark.read.parquet(path)
+    return failing_counts({name: check(keyed) for name, check in SCORECARD_CHECKS.items()})
+
+
+# Checks whose columns have the same names before and after cleaning.
+LAYER_CHECKS = (
+    "customer_key_check",
+    "product_key_check",
+    "untrimmed_values",
+    "product_cost_check",
+    "product_date_order_check",
+    "birthdate_range_check",
+    "sales_date_order_check",
+    "sales_rule_check",
+)
+
+
+def cleaning_effect(w: Warehouse) -> DataFrame:
+    """Failing rows per check in the raw tables and in silver, to confirm what cleaning fixed.
+
+    Checks read some tables as raw and some as clean, so each run gets the
+    tables of one layer as both.
+    """
+    counts = []
+    for layer, name in ((w.bronze, "raw_failures"), (w.silver, "clean_failures")):
+        tables = {t: layer(t) for t in FEED_TABLES}
+        one_layer = Warehouse(w.spark, bronze=tables, silver_tables=tables, as_of=w.as_of)
+        found = failing_counts({check: SCORECARD_CHECKS[check](one_layer) for check in LAYER_CHECKS})
+        counts.append(found.select("check_name", F.col("failing_rows").alias(name)))
+    return counts[0].join(counts[1], "check_name")
 
 
 # Query entry points over a folder of raw tables.
@@ -461,3 +499,7 @@ QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS failing_rows, count(*) = 0 AS passed FROM ({sql.strip()})"
     for name, sql in _SCORECARD_STATEMENTS.items()
 )
+
+
+def cleaning_effect_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning_effect(Warehouse(spark, source_dir))

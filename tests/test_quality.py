@@ -66,3 +66,14 @@ def test_checks_find_planted_defects(wh):
     card = {r[0]: r[1] for r in spark_rows(quality.quality_scorecard(w))}
     for name in ("customer_key_check", "invalid_int_dates", "sales_rule_check", "orphan_sales_products"):
         assert card[name] > 0, name
+
+
+def test_cleaning_effect_agrees_with_the_scorecard(spark, any_dir):
+    effect = {r.check_name: (r.raw_failures, r.clean_failures) for r in quality.cleaning_effect_from_tables(spark, any_dir).collect()}
+    score = {r.check_name: r.failing_rows for r in quality.quality_scorecard_from_tables(spark, any_dir).collect()}
+    assert len(effect) == 8 and effect["customer_key_check"][1] == 0
+    for check in quality.LAYER_CHECKS[:6]:
+        assert effect[check][0] == score[check]
+    for check in quality.LAYER_CHECKS[6:]:
+        assert effect[check][1] == score[check]
+    assert effect["untrimmed_values"][1] < effect["untrimmed_values"][0]
