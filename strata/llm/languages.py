@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import stored
+from strata.llm.sampling import hashed_share
 from strata.llm.words import blocks
 from strata.operators.joins import lookup_join
 
@@ -57,8 +58,8 @@ def _trigrams(texts: pa.Array):
 
 def train(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages and their log probabilities of trigrams, from labelled documents chosen by their hash."""
-    labelled = docs.where(f"lang is not null and length(text) between 1 and {TRAINING_CHARS}")
-    sample = labelled.select("lang", "text").orderBy(F.xxhash64("text"), "lang").limit(rows).collect()
+    some = hashed_share(docs.select("lang", "text"), "text", 2 * rows)
+    sample = some.where(f"lang is not null and length(text) between 1 and {TRAINING_CHARS}").distinct().limit(rows).collect()
     languages = sorted({r.lang for r in sample})
     counts = np.full((len(languages), BUCKETS), 0.5)
     for i, language in enumerate(languages):

@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.sampling import hashed_share
 from strata.llm.semicrf import SemiMarkovCRF, luhn
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_SNIPPETS = 1200  # of the corpus, each of SNIPPET_CHARS characters, for the field's weights
 SNIPPET_CHARS = 120
+DOCUMENTS_PER_SNIPPET = 10  # that are searched for them
 MARGIN = 3.0  # log odds by which an added span must beat plain text
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -99,14 +101,14 @@ def _altered(text: str, spans: list[Span]) -> list[tuple[str, list[Span]]]:
 
 
 def training_snippets(docs: DataFrame, text: str = "text", rows: int = TRAINING_SNIPPETS) -> list[str]:
-    """Up to ``rows`` short passages around at signs, plus signs and numbers, the same for the same texts."""
-    t = F.col(f"`{text}`").cast("string")
+    """Up to ``rows`` short passages around at signs, plus signs and numbers of some documents."""
+    docs = hashed_share(docs.select(F.col(f"`{text}`").cast("string").alias("text")), "text", DOCUMENTS_PER_SNIPPET * rows)
+    t = F.col("text")
     places = [F.locate("@", t), F.locate("+", t), F.regexp_instr(t, F.lit("[0-9]{4}")), F.regexp_instr(t, F.lit("[0-9][.][0-9]"))]
     start = F.explode(F.array_distinct(F.array(*places)))
-    cut = docs.select(t.alias("text"), start.alias("place")).where("place > 0")
+    cut = docs.select("text", start.alias("place")).where("place > 0")
     snippet = F.expr(f"substring(text, greatest(1, place - {SNIPPET_CHARS // 2}), {SNIPPET_CHARS})")
-    sample = cut.select(snippet.alias("snippet")).orderBy(F.xxhash64("snippet")).limit(rows)
-    return [r.snippet for r in sample.collect()]
+    return sorted(r.snippet for r in cut.select(snippet.alias("snippet")).distinct().limit(rows).collect())
 
 
 def train(snippets: list[str]) -> SemiMarkovCRF:

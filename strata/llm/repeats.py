@@ -126,7 +126,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     open_paths = placed.where("id = origin").groupBy("id").agg(F.collect_list(_packed("first", "last")).alias("ranges"))
     open_paths = stored(open_paths.withColumnRenamed("id", "path_id"), "open-paths")
-    texts = lookup_join(docs, open_paths, "id", "path_id", how="inner")
+    texts = lookup_join(docs, open_paths, "id", "path_id", how="inner", keys_repeat=False)
     windows = stored(texts.select("id", F.inline(_windows(F.col("text"), F.col("ranges"), window))), "windows")
     origins = windows.groupBy("hash1", "hash2").agg(F.min("id").alias("origin"), F.max("id").alias("latest")).where("origin < latest")
     met = windows.join(origins.drop("latest"), ["hash1", "hash2"]).where("id > origin").select("id", "first", F.col("first").alias("last"))
@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     source = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
     ranges = stored(repeated_windows(source, window).withColumnRenamed("id", "range_id"), "repeated-windows")
-    joined = lookup_join(source, ranges, "id", "range_id")
+    joined = lookup_join(source, ranges, "id", "range_id", keys_repeat=False)
     return joined.select(F.col("id").alias(doc_id), _remove(F.col("text"), F.col("ranges"), window).alias("r")).select(doc_id, "r.*")
 
 
