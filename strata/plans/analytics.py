@@ -211,7 +211,7 @@ def category_share_from_tables(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def cost_segments_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cost_segments(Warehouse(spark, source_dir).dim_products)
+    return cost_segments(Warehouse(spark, source_dir).products)
 
 
 def customer_segments_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:

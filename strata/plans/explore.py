@@ -239,11 +239,11 @@ def profile_tables_from_tables(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def customer_countries_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_countries(Warehouse(spark, source_dir).dim_customers)
+    return customer_countries(Warehouse(spark, source_dir).customers)
 
 
 def product_hierarchy_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_hierarchy(Warehouse(spark, source_dir).dim_products)
+    return product_hierarchy(Warehouse(spark, source_dir).products)
 
 
 def order_date_range_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,7 +251,7 @@ def order_date_range_from_tables(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def customer_age_range_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_age_range(Warehouse(spark, source_dir).dim_customers)
+    return customer_age_range(Warehouse(spark, source_dir).customers)
 
 
 def headline_measures_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,19 +265,19 @@ def kpi_report_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customers_by_country_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers_by_country(Warehouse(spark, source_dir).dim_customers)
+    return customers_by_country(Warehouse(spark, source_dir).customers)
 
 
 def customers_by_gender_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers_by_gender(Warehouse(spark, source_dir).dim_customers)
+    return customers_by_gender(Warehouse(spark, source_dir).customers)
 
 
 def products_by_category_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products_by_category(Warehouse(spark, source_dir).dim_products)
+    return products_by_category(Warehouse(spark, source_dir).products)
 
 
 def avg_cost_by_category_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_cost_by_category(Warehouse(spark, source_dir).dim_products)
+    return avg_cost_by_category(Warehouse(spark, source_dir).products)
 
 
 def revenue_by_category_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -59,10 +59,9 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     return lookup_join(joined, loc, "cst_key", "_loc_cid")
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension: CRM customers with ERP birth date, country and
-    fallback gender, keyed 1..N by customer id then the other columns."""
-    rows = enriched_customers(customers, demographics, locations).select(
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers with ERP birth date, country and fallback gender, not numbered."""
+    return enriched_customers(customers, demographics, locations).select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -73,16 +72,19 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension: the customer rows keyed 1..N by customer id then the other columns."""
+    rows = customer_rows(customers, demographics, locations)
     return dense_key(rows, [F.col(c).asc_nulls_first() for c in DIM_CUSTOMER_COLUMNS], "customer_key")
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: current versions (open validity) with category,
-    subcategory and maintenance, keyed 1..N by start date, product number,
-    then the other columns."""
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions (open validity) with category, subcategory and maintenance, not numbered."""
     current = products.where(F.col("prd_end_dt").isNull())
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    rows = lookup_join(current, cats, "cat_id", "_cat_id").select(
+    return lookup_join(current, cats, "cat_id", "_cat_id").select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -94,6 +96,12 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension: the product rows keyed 1..N by start date, product
+    number, then the other columns."""
+    rows = product_rows(products, categories)
     order = ["start_date", "product_number"] + [c for c in DIM_PRODUCT_COLUMNS if c not in ("start_date", "product_number")]
     keyed = dense_key(rows, [F.col(c).asc_nulls_first() for c in order], "product_key")
     return keyed.select("product_key", *DIM_PRODUCT_COLUMNS)

@@ -73,7 +73,7 @@ def untrimmed_values(w: Warehouse) -> DataFrame:
 
 def value_domains(w: Warehouse) -> DataFrame:
     frames = [value_counts(melt(w.bronze(t), t, cols)) for t, cols in CODE_COLUMNS.items()]
-    frames.append(value_counts(melt(w.dim_customers, "dim_customers", ["gender"])))
+    frames.append(value_counts(melt(w.customers, "dim_customers", ["gender"])))
     return _union(frames)
 
 
@@ -155,7 +155,7 @@ def customer_join_fanout(w: Warehouse) -> DataFrame:
 
 
 def product_join_fanout(w: Warehouse) -> DataFrame:
-    return check_join_fanout(w.dim_products.select("product_number"), "product_number")
+    return check_join_fanout(w.products.select("product_number"), "product_number")
 
 
 def gender_conflicts(w: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import AS_OF, LOADED_AT
 from strata.plans import gold, silver
@@ -103,6 +104,22 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return gold.dim_products(self.silver_products, self.silver_categories)
 
+    @property
+    def customers(self) -> DataFrame:
+        """The customer dimension for questions about customers alone: its keys
+        are unique, but not dense, so nothing is sorted or written for them."""
+        if "dim_customers" in self.__dict__:
+            return self.dim_customers
+        rows = gold.customer_rows(self.silver_customers, self.silver_demographics, self.silver_locations)
+        return rows.withColumn("customer_key", F.monotonically_increasing_id())
+
+    @property
+    def products(self) -> DataFrame:
+        """The product dimension for questions about products alone, likewise."""
+        if "dim_products" in self.__dict__:
+            return self.dim_products
+        return gold.product_rows(self.silver_products, self.silver_categories).withColumn("product_key", F.monotonically_increasing_id())
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.silver_sales, self.dim_products, self.dim_customers)

@@ -44,3 +44,12 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(analytics.monthly_sales_from_tables(spark, small_dir))
     scans = [line for line in plan.splitlines() if "crm_sales_details" in line and "ReadSchema" in line]
     assert scans and all("sls_ship_dt" not in s and "sls_ord_num" not in s for s in scans)
+
+
+def test_questions_about_a_dimension_alone_write_nothing(spark, small_dir, monkeypatch):
+    from strata.operators import keys
+    from strata.plans import analytics, explore
+
+    monkeypatch.setattr(keys, "new_run_dir", None)  # numbering a dimension would call it
+    assert explore.customers_by_country_from_tables(spark, small_dir).count() > 0
+    assert analytics.cost_segments_from_tables(spark, small_dir).count() > 0
