@@ -40,7 +40,7 @@ def test_priorities_and_containment(spark):
         5: "komm mit, according to all",
         6: None,
     }
-    got = {r[0]: (r[1], r[2], r[3]) for r in licenses.with_licenses(documents(spark, rows)).select("doc_id", "_licenses.labels", "_licenses.score", F_labels()).collect()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in licenses.with_licenses(documents(spark, rows)).select("doc_id", "_licenses.labels", "_licenses.score", "_licenses.detections.label").collect()}
     assert got == {
         1: ("apache,apache-2.0", 0.9, ["apache-2.0"]),
         2: ("cc-by,cc-by-nc-4.0", 0.8, ["cc-by-nc-4.0"]),
@@ -52,10 +52,6 @@ def test_priorities_and_containment(spark):
     assert licenses.with_licenses(documents(spark, [])).count() == 0
 
 
-def F_labels():
-    return licenses.F.col("_licenses.detections.label")
-
-
 def test_there_are_hundreds_of_distinct_rules():
     rules = licenses.signature_rules()
     assert len({(r.pattern.pattern, r.label) for r in rules}) == len(rules) > 200

@@ -6,9 +6,12 @@ All addresses and numbers here are made up for the test.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
+import numpy as np
+
 from strata.llm import pii
 from strata.llm.semicrf import SemiMarkovCRF, segments
 from tests.llm.rows import ODD, documents
@@ -63,14 +66,14 @@ def test_probabilities_match_enumeration():
     text = "a1 b2@c 3"
     s = segments(text)
     field = SemiMarkovCRF(("x", "y"))
-    field.weights = pii_weights(field.weights.shape)
+    field.weights = np.random.default_rng(3).normal(size=field.weights.shape) / 3
     scores = field._scores(s)
     total, by = 0.0, {}
 
     def walk(at, chosen, score):
         nonlocal total
         if at == s.tokens:
-            weight = float(pii_exp(score))
+            weight = math.exp(score)
             total += weight
             for c in chosen:
                 by[c] = by.get(c, 0) + weight
@@ -86,18 +89,6 @@ def test_probabilities_match_enumeration():
     assert all(abs(got[c] - w / total) < 1e-9 for c, w in by.items())
 
 
-def pii_weights(shape):
-    import numpy as np
-
-    return np.random.default_rng(3).normal(size=shape) / 3
-
-
-def pii_exp(x):
-    import math
-
-    return math.exp(x)
-
-
 def test_report_over_odd_rows(spark):
     texts = ODD | dict(enumerate(snippets(60, 3)))
     got = pii.with_pii(documents(spark, texts)).select("doc_id", "_pii.*").collect()
