@@ -13,10 +13,14 @@ weights over the sum of the larger ones.
    shingle.  Two signatures agree in a coordinate with a probability equal to
    the similarity.
 3. Texts that agree in a whole band of coordinates meet in a bucket.  Each is
-   compared with the bucket's hub, the text that meets the most others, so the
-   comparisons grow with the texts and not with their pairs.
+   compared with the bucket's hub, the text that meets the most others.
 4. Comparisons count shared shingles exactly.  Texts of similarity 0.8 or more
    are linked, and linked texts form a group.
+5. Where that leaves a bucket in several groups, texts outside its largest one
+   become hubs too, a few at first and then ever more.  It ends when any two
+   texts of a bucket are in one group or have been compared.  Texts that are
+   grouped early need no more comparisons, so these don't grow with the pairs
+   of similar texts.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 4
 BROADCAST_IDS = 1_000_000
+FIRST_HUBS = 4  # further hubs of a bucket in the first round; each round after that has four times as many
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.iinfo(np.uint64).max
@@ -93,25 +98,27 @@ def dart_signatures(elements: np.ndarray, text: np.ndarray, texts: int, size: in
 
 
 def _fingerprint(text: Column) -> Column:
-    """Two hashes of all words, and the keys of the signature's bands; null for a text without words."""
+    """Two hashes of all words, the number of shingles and the keys of the signature's bands; null for a text without words."""
 
-    @F.arrow_udf("words1 long, words2 long, bands array<long>")
+    @F.arrow_udf("words1 long, words2 long, size long, bands array<long>")
     def made(texts: pa.Array) -> pa.Array:
-        keys, bands, filled = [np.zeros((0, 2), np.int64)], [np.zeros((0, BANDS), np.int64)], [np.zeros(0, bool)]
+        keys, bands, sizes = [np.zeros((0, 2), np.int64)], [np.zeros((0, BANDS), np.int64)], [np.zeros(0, np.int64)]
         for block in blocks(texts):
             n_words, n = np.diff(block.word_offsets), len(block)
             place = np.arange(block.word_offsets[-1]) - np.repeat(block.word_offsets[:-1], n_words)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(block.word_hashes ^ mix(place.astype(np.uint64) + np.uint64(seed))))]) for seed in (1, 1 << 40)]
             keys.append(np.stack([s[block.word_offsets[1:]] - s[block.word_offsets[:-1]] for s in sums], axis=1).view(np.int64))
-            signature = dart_signatures(*shingles_of(block), n, BANDS * BAND_ROWS).reshape(n, BANDS, BAND_ROWS)
+            elements, of = shingles_of(block)
+            signature = dart_signatures(elements, of, n, BANDS * BAND_ROWS).reshape(n, BANDS, BAND_ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
             for row in range(BAND_ROWS):
                 band = mix(band * _STEP + signature[:, :, row])
             bands.append(band.view(np.int64))
-            filled.append(n_words > 0)
-        key, band, filled = np.concatenate(keys), np.concatenate(bands), np.concatenate(filled)
+            sizes.append(np.bincount(of, minlength=n))
+        key, band, size = np.concatenate(keys), np.concatenate(bands), np.concatenate(sizes)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(band) + 1, dtype=np.int32) * BANDS), pa.array(band.ravel()))
-        return pa.StructArray.from_arrays([pa.array(key[:, 0]), pa.array(key[:, 1]), lists], names=["words1", "words2", "bands"], mask=pa.array(~filled))
+        columns = [pa.array(key[:, 0]), pa.array(key[:, 1]), pa.array(size), lists]
+        return pa.StructArray.from_arrays(columns, names=["words1", "words2", "size", "bands"], mask=pa.array(size == 0))
 
     return made(text)
 
@@ -129,12 +136,36 @@ def _shingles(text: Column) -> Column:
     return made(text)
 
 
-def _matches(buckets: DataFrame) -> DataFrame:
-    """``(id, hub, shared)``: each text in a shared bucket, the bucket's hub, and in how many buckets they meet."""
+def _first_hubs(buckets: DataFrame) -> DataFrame:
+    """``(band, hub, hub_size, hub_group)``: the text of each bucket that meets the most others."""
     degree = buckets.groupBy("id").agg(F.sum("n").alias("degree"))
     ranked = buckets.join(degree, "id")
-    hubs = ranked.groupBy("band").agg(F.max(F.struct("degree", "id")).alias("hub")).select("band", F.col("hub.id").alias("hub"))
-    return buckets.join(hubs, "band").where("id <> hub").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"))
+    hubs = ranked.groupBy("band").agg(F.max(F.struct("degree", "id", "size")).alias("hub"))
+    return hubs.select("band", F.col("hub.id").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.id").alias("hub_group"))
+
+
+def _meetings(buckets: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``(id, hub, shared)``: each text that meets a hub of another group and about its size, and in how many buckets."""
+    # Texts can't be more similar than their sizes.
+    near = F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size")
+    return buckets.join(hubs, "band").where((F.col("group") != F.col("hub_group")) & near).groupBy("id", "hub").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def _left_out(buckets: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``(id, left)``: texts that may miss a link, and how many such texts meet in one of their buckets at most.
+
+    Those are the texts of a bucket other than its hub, but for those of one group.
+    """
+    waiting = buckets.join(hubs.select("band", F.col("hub").alias("id")), ["band", "id"], "left_anti")
+    counts = waiting.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("band").agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("all"))
+    largest = largest.select("band", F.col("most.group").alias("largest"), (F.col("all") - F.col("most.n")).alias("left")).where("left > 0")
+    return waiting.join(largest, "band").where("group <> largest").groupBy("id").agg(F.max("left").alias("left"))
+
+
+def _ordered(a: str, b: str) -> tuple[Column, Column]:
+    """The two columns with the smaller value first, so that a pair is the same in either direction."""
+    return F.least(a, b).alias(a), F.greatest(a, b).alias(b)
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -161,12 +192,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     # A text's shingles and buckets come from the row that stands for its copies.
     own = members.where("id = first").select("id", "words1", "words2")
-    bands = worded.join(own, ["id", "words1", "words2"]).dropDuplicates(["id", "words1", "words2"]).select("id", F.explode("bands").alias("band"))
+    bands = worded.join(own, ["id", "words1", "words2"]).dropDuplicates(["id", "words1", "words2"]).select("id", "size", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(bands.join(shared, "band"), "buckets")
-    pairs = stored(_matches(buckets), "pairs")
+    buckets = stored(bands.join(shared, "band").withColumn("group", F.col("id")), "buckets")
+    hubs = stored(_first_hubs(buckets), "hubs")
+    pairs = stored(_meetings(buckets, hubs), "pairs")
 
-    ids = stored(pairs.select("id").union(pairs.select("hub")).distinct(), "compared")
+    ids = stored(buckets.select("id").distinct(), "compared")
     near = F.broadcast(ids) if row_count(ids) <= BROADCAST_IDS else ids
     shingles = stored(source.join(near, "id").select("id", _shingles(F.col("text")).alias("shingles")), "shingles")
 
@@ -182,8 +214,28 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     )
     more = stored(_similar(apart, shingles), "near-links")
     links = links.union(more)
-    groups = connected_components(links, "id", "hub").toDF("first", "component")
-    ends = links.select(F.explode(F.array("id", "hub")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
+    groups = connected_components(links, "id", "hub")
+
+    # A text that becomes a hub now is one in all its buckets.  After that it has met all others and leaves them.
+    number = FIRST_HUBS
+    while True:
+        grouped = buckets.join(groups.toDF("id", "component"), "id", "left").withColumn("group", F.coalesce("component", "group"))
+        grouped = stored(grouped.select("band", "id", "size", "group"), "grouped-buckets")
+        left = stored(_left_out(grouped, hubs), "left-out")
+        if left.isEmpty():
+            break
+        chosen = stored(left.where(F.pmod(F.xxhash64("id"), "left") < number).select("id"), "chosen-hubs")
+        number *= 4
+        as_hubs = grouped.join(chosen, "id").select("band", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("group").alias("hub_group"))
+        apart = stored(_meetings(grouped, as_hubs).select(*_ordered("id", "hub")).distinct(), "pairs")
+        more = stored(_similar(apart, shingles), "near-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links, "id", "hub")
+        buckets = grouped.join(chosen, "id", "left_anti")
+
+    groups = groups.toDF("first", "component")
+    ends = links.select(*_ordered("id", "hub")).distinct().select(F.explode(F.array("id", "hub")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("links"))
     found = (
         members.join(groups, "first", "left").join(ends, "first", "left")
         .select("id", "words1", "words2", F.coalesce("component", "first").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links"))

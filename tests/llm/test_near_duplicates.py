@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from strata.llm import near_duplicates as near
 from strata.llm.components import connected_components
@@ -56,6 +57,27 @@ def test_groups_match_all_pairs(spark):
     assert got == plain_groups(texts)
 
 
+def drifting(step, seed=2):
+    """Families whose texts differ from their first text or, with ``step``, from the one before by a few words."""
+    r = random.Random(seed)
+    texts = {}
+    for family in range(3):
+        first = words = [f"f{family}w{i}" for i in range(200)]
+        for _ in range(60):
+            words = list(words if step else first)
+            for _ in range(r.randrange(2, 7)):
+                words[r.randrange(200)] = f"n{r.randrange(10**6)}"
+            texts[len(texts)] = " ".join(words)
+    return texts
+
+
+@pytest.mark.parametrize("step", [False, True])
+def test_links_between_texts_that_are_far_from_the_hub(spark, step):
+    texts = drifting(step)
+    got = {r[0]: r[1] for r in near.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert got == plain_groups(texts)
+
+
 def test_one_of_each_group_stays(spark):
     docs = documents(spark, [(1, "a b c d e f"), (2, "a  b c d e\nf"), (3, None), (4, None), (5, "other"), (5, "other")])
     docs = docs.withColumn("group_id", near.F.lit("own")).withColumn("id", near.F.lit(0))
