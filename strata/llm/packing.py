@@ -20,9 +20,12 @@ import os
 import re
 import struct
 import zlib
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -127,33 +130,31 @@ def complete_bin(room: int, counts: dict[int, int], lengths: list[int], nodes: i
     follow.  A branch ends when what is left of the room can't beat the waste
     of the best filling known.
     """
-    best: list[int] = []
+    best: list[tuple[int, int]] = []
     least_waste = room
     visited = 0
-    ascending = lengths[::-1]
-    smallest = ascending[0] if ascending else room + 1
+    smallest = lengths[-1] if lengths else room + 1
 
-    def extend(left: int, largest: int, filling: list[int]) -> None:
+    # Equal lengths are added as one run, so the depth is bounded by the different lengths that fit in a sequence.
+    def extend(left: int, start: int, runs: list[tuple[int, int]]) -> None:
         nonlocal best, least_waste, visited
         visited += 1
         if left < least_waste:
-            best, least_waste = list(filling), left
+            best, least_waste = runs, left
         if least_waste == 0 or left < smallest or visited > nodes:
             return
-        if left <= largest and counts.get(left, 0) > filling.count(left):
-            best, least_waste = [*filling, left], 0
+        if counts.get(left, 0) and start < len(lengths) and left <= lengths[start]:
+            best, least_waste = [*runs, (left, 1)], 0
             return
-        at = int(np.searchsorted(ascending, min(left, largest), side="right")) - 1
-        for length in ascending[at::-1] if at >= 0 else ():
-            if least_waste == 0 or visited > nodes:
-                return
-            if counts[length] > filling.count(length):
-                filling.append(length)
-                extend(left - length, length, filling)
-                filling.pop()
+        for at in range(max(start, bisect_left(lengths, -left, key=neg)), len(lengths)):
+            length = lengths[at]
+            for n in range(min(counts[length], left // length), 0, -1):
+                if least_waste == 0 or visited > nodes:
+                    return
+                extend(left - n * length, at + 1, [*runs, (length, n)])
 
-    extend(room, room, [])
-    return best
+    extend(room, 0, [])
+    return [length for length, n in best for _ in range(n)]
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
@@ -166,7 +167,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[list[
         counts[largest] -= 1
         filling = [largest, *complete_bin(capacity - largest, counts, [x for x in lengths if counts[x]])]
         counts[largest] += 1
-        times = min(counts[x] // filling.count(x) for x in set(filling))
+        times = min(counts[x] // n for x, n in Counter(filling).items())
         for x in filling:
             counts[x] -= times
         plan.append((filling, times))

@@ -80,3 +80,9 @@ def test_empty_table_and_repeated_rows(spark):
     assert packing.pack(documents(spark, []), source).count() == 0
     got = packing.pack(documents(spark, [(1, "same"), (1, "same")]), source).collect()
     assert len({(r.sequence_id, r.offset) for r in got}) == 2
+
+
+def test_thousands_of_empty_texts_share_sequences(spark):
+    texts = {i: "" if i % 2 else None for i in range(5000)}
+    rows = packing.pack(documents(spark, texts), packing.read_tokenizer(), 2048, with_ids=True).collect()
+    assert check(rows, texts, 2048, Tokenizer.from_str(packing.read_tokenizer())) == 3
