@@ -125,21 +125,23 @@ def complete_bin(room: int, counts: dict[int, int], lengths: list[int], nodes: i
 
     ``lengths`` are the available lengths in descending order and ``counts``
     how many there are of each.  A filling is dominated if one of its lengths
-    could be replaced by a larger one that still fits, so at each level the
-    search starts from the largest that fits and only smaller or equal ones
-    follow.  A branch ends when what is left of the room can't beat the waste
-    of the best filling known.
+    could be replaced by a larger one that is left and still fits, so a length
+    that follows a larger one left out must waste less than their difference.
+    A branch ends when all the pieces it may still use can't bring the waste
+    under that and under the waste of the best filling known.
     """
     best: list[tuple[int, int]] = []
     least_waste = room
     visited = 0
     smallest = lengths[-1] if lengths else room + 1
+    tokens_from = [*accumulate([0, *(x * counts[x] for x in reversed(lengths))])][::-1]  # in pieces of this length and smaller ones
 
     # Equal lengths are added as one run, so the depth is bounded by the different lengths that fit in a sequence.
-    def extend(left: int, start: int, runs: list[tuple[int, int]]) -> None:
+    def extend(left: int, start: int, runs: list[tuple[int, int]], unused: int, limit: int) -> None:
+        """``unused`` is the smallest larger length that is left, ``limit`` the waste from which a filling is dominated."""
         nonlocal best, least_waste, visited
         visited += 1
-        if left < least_waste:
+        if left < min(least_waste, limit):
             best, least_waste = runs, left
         if least_waste == 0 or left < smallest or visited > nodes:
             return
@@ -148,12 +150,16 @@ def complete_bin(room: int, counts: dict[int, int], lengths: list[int], nodes: i
             return
         for at in range(max(start, bisect_left(lengths, -left, key=neg)), len(lengths)):
             length = lengths[at]
+            undominated = min(limit, unused - length)
             for n in range(min(counts[length], left // length), 0, -1):
-                if least_waste == 0 or visited > nodes:
+                if least_waste == 0 or visited > nodes or left - tokens_from[at] >= min(least_waste, limit):
                     return
-                extend(left - n * length, at + 1, [*runs, (length, n)])
+                if left - n * length - tokens_from[at + 1] >= min(least_waste, undominated):
+                    break  # fewer of this length would waste even more
+                extend(left - n * length, at + 1, [*runs, (length, n)], length if n < counts[length] else unused, undominated)
+            unused = length
 
-    extend(room, 0, [])
+    extend(room, 0, [], 2 * room + 1, room + 1)
     return [length for length, n in best for _ in range(n)]
 
 

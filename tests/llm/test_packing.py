@@ -86,3 +86,18 @@ def test_thousands_of_empty_texts_share_sequences(spark):
     texts = {i: "" if i % 2 else None for i in range(5000)}
     rows = packing.pack(documents(spark, texts), packing.read_tokenizer(), 2048, with_ids=True).collect()
     assert check(rows, texts, 2048, Tokenizer.from_str(packing.read_tokenizer())) == 3
+
+
+def test_search_leaves_branches_that_cannot_waste_less():
+    # All pieces together leave 1000 tokens empty, so the first filling is the best and no other needs a look.
+    lengths = list(range(40, 0, -1))
+    counts = dict.fromkeys(lengths, 1)
+    looked_up = []
+
+    class Counts(dict):
+        def get(self, *key):
+            looked_up.append(key)
+            return super().get(*key)
+
+    assert packing.complete_bin(sum(lengths) + 1000, Counts(counts), lengths) == lengths
+    assert len(looked_up) <= len(lengths) + 1  # the empty filling is one too
