@@ -1,15 +1,14 @@
-"""Find benchmark items inside documents by size-partitioned MinHash containment search.
+"""Find benchmark items inside documents by an exact prefix filter on hashed shingles.
 
 An item counts as leaked if a document holds at least ``CONTAINMENT`` of the
 item's distinct shingles of five words.  Words are runs of letters and digits,
 compared in lower case.  Nothing but DataFrame functions touches the texts.
 
-MinHash orders shingles by their hash.  If a document has a share ``c`` of an
+Shingles are ordered by their hash.  If a document has a share ``c`` of an
 item's ``n`` shingles, it must have one of the item's ``n - ceil(c * n) + 1``
-smallest.  That number depends on the item's size, so items are partitioned by
-size, and each partition keeps signatures of its own length.  Documents may be
-of any length, since only their shingles below the largest signature hash of a
-partition are looked up, and no item is missed.  Candidates are then verified
+smallest, which are the item's signature.  Documents may be of any length: only
+their shingles up to the largest hash of all signatures are looked up, and no
+item is missed.  Candidates are then verified
 by counting the item's shingles in the document, as text.
 """
 
@@ -65,7 +64,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     items = stored(items.where(F.size("shingles") > 0).withColumn("n", F.size("shingles")), "benchmark-shingles")
 
     keep = F.size("hashes") - F.ceil(F.lit(CONTAINMENT) * F.size("hashes")) + 1
-    signatures = stored(items.select("key", F.floor(F.log2("n")).alias("partition"), F.explode(F.slice("hashes", 1, keep.cast("int"))).alias("hash")), "signatures")
+    signatures = stored(items.select("key", F.explode(F.slice("hashes", 1, keep.cast("int"))).alias("hash")), "signatures")
     highest = signatures.agg(F.max("hash")).first()[0]
     if highest is None:
         return source.limit(0).join(items.select("item", "n").limit(0), F.lit(True)).select(F.col("id").alias(doc_id), F.col("item").alias(item_id), F.col("n").alias("n_found"), F.col("n").alias("n_shingles"))
