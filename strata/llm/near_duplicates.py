@@ -177,10 +177,11 @@ def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, group_id, links)`` for each row of ``docs``.
+    """``(doc_id, group_id, grouping_links)`` for each row of ``docs``.
 
-    ``group_id`` is the smallest id of the row's group and ``links`` the number
-    of verified links of its text to different texts.  Null texts and texts
+    ``group_id`` is the smallest id of the row's group.  ``grouping_links`` counts
+    the verified links of its text that were used for grouping; texts that are
+    in one group already aren't compared, so it may be similar to more.  Null texts and texts
     without words are groups of their own.  Rows with the same id count as one
     document once one of their texts is linked.
     """
@@ -241,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .select("id", "words1", "words2", F.coalesce("component", "first").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links"))
     )
     result = prints.select("id", "words1", "words2").join(found, ["id", "words1", "words2"], "left")
-    return result.select(F.col("id").alias(doc_id), F.coalesce("group_id", "id").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    return result.select(F.col("id").alias(doc_id), F.coalesce("group_id", "id").alias("group_id"), F.coalesce("links", F.lit(0)).alias("grouping_links"))
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -103,3 +103,8 @@ def test_components_of_chains_and_stars(spark):
     links = [(b, a) if r.random() < 0.5 else (a, b) for a, b in chain + star] + [(7, 7), (300, 300)]
     got = {r[0]: r[1] for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
     assert got == {i: 100 for i in range(100, 161)} | {i: 0 for i in [*range(30), 50]}
+
+
+def test_links_are_named_after_their_use(spark):
+    groups = near.near_duplicate_groups(documents(spark, {1: "one text", 2: "another text"}))
+    assert groups.columns == ["doc_id", "group_id", "grouping_links"]
