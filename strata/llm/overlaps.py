@@ -12,10 +12,11 @@ transpose holds all overlaps, and nearly all of it is never computed:
 3. Linked rows share one of their rarest sequences: of ``n``, those that remain
    if the overlap that ``n`` asks for lies elsewhere, and one more.  Only rows
    that meet in such a column are multiplied.
-4. The rows of a column are first multiplied in blocks with its most ordinary
-   row, which joins groups of near copies in one go.  Columns whose rows are in
-   one group by then are settled.  The blocks of the others are multiplied with
-   each other, so every possible link is tested.
+4. The rows of a column follow the one of them that shares most of its
+   sequences.  All followers of a row are multiplied in blocks, that row in each,
+   which joins groups of near copies in one go.
+5. Where the followers fill several blocks, those still apart from the row they
+   follow are multiplied with all the other blocks, so no link is missed.
 
 A block holds a bounded number of rows and sequences.  Its overlaps are summed
 over slices of columns, pairs that can't reach the overlap that their sizes
@@ -121,27 +122,32 @@ def _can_link(n: Column, shared: Column) -> Column:
     return shared * 100 >= n * LEAST
 
 
-def _linkable_rows(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(row, n, shingles)`` of the distinct rows that share enough of their first columns with others."""
-    holders = _first_columns(docs).groupBy("shingle").agg(F.min("part").alias("part"), F.max("part").alias("other"))
+def _linkable(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct rows that share enough of their first columns with others, numbered as ``row``."""
+    # Few sequences repeat, so they are sent as they are instead of being grouped twice.
+    holders = _first_columns(docs).repartition("shingle").groupBy("shingle").agg(F.min("part").alias("part"), F.max("part").alias("other"))
     lonely = holders.where("part = other").groupBy("part").agg(F.count(F.lit(1)).alias("lonely"))
-    left = classes.join(lonely, "part", "left")
-    left = stored(left.where(_can_link(F.col("n"), F.col("n") - F.coalesce("lonely", F.lit(0)))).select("first_id", "n", F.col("digest").alias("row")), "linkable")
-    texts = lookup_join(docs, left, "id", "first_id", how="inner", keys_repeat=False)
+    left = classes.join(lonely, "part", "left").where(_can_link(F.col("n"), F.col("n") - F.coalesce("lonely", F.lit(0))))
+    return stored(left.select(F.monotonically_increasing_id().alias("row"), "n", "first_id", "digest"), "linkable")
+
+
+def _matrix(docs: DataFrame, linkable: DataFrame) -> DataFrame:
+    """``(row, n, shingles)`` of the linkable rows."""
+    texts = lookup_join(docs, linkable.select("first_id"), "id", "first_id", how="inner", keys_repeat=False)
     # A repeated id may bring other texts along; the digest tells them apart.
-    rows = _rows(texts.select("id", "text")).select("digest", "shingles").join(left.select("row", "n"), F.col("digest") == F.col("row"))
+    rows = _rows(texts.select("id", "text")).select("digest", "shingles").join(linkable, "digest")
     return stored(rows.select("row", "n", "shingles"), "matrix-rows")
 
 
 def _rare_cells(rows: DataFrame) -> DataFrame:
-    """``(shingle, row, n, shared)``: the rarest sequences of each row, one of which every linked row shares."""
+    """``(shingle, row, n, shared)``: the rarest sequences of each row, one of which every linked row has too."""
     cells = rows.select("row", "n", F.explode("shingles").alias("shingle"))
-    columns = cells.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     own = Window.partitionBy("row")
-    ranked = cells.join(columns, "shingle").withColumn("shared", F.count(F.lit(1)).over(own)).where(_can_link(F.col("n"), F.col("shared")))
-    ranked = ranked.withColumn("rank", F.row_number().over(own.orderBy("held", "shingle")))
+    shared = cells.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("held > 1")
+    linkable = shared.withColumn("shared", F.count(F.lit(1)).over(own)).where(_can_link(F.col("n"), F.col("shared")))
     spare = F.col("shared") - F.ceil(F.col("n") * LEAST / 100)
-    return stored(ranked.where(F.col("rank") <= spare + 1).select("shingle", "row", "n", "shared"), "rare-cells")
+    ranked = linkable.withColumn("rank", F.row_number().over(own.orderBy("held", "shingle")))
+    return ranked.where(F.col("rank") <= spare + 1).select("shingle", "row", "n", "shared")
 
 
 def _joined_rows(sizes: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -187,40 +193,57 @@ def _multiply(placed: DataFrame, rows: DataFrame) -> DataFrame:
         return pa.table({"a": names.take(pa.array(joined)), "b": names.take(pa.array(first[joined]))})
 
     full = placed.join(rows.select(F.col("row").alias("name"), "shingles"), F.col("row") == F.col("name")).select("block", "row", "shingles")
-    return full.groupBy("block").applyInArrow(links, "a binary, b binary")
+    return full.groupBy("block").applyInArrow(links, "a long, b long")
+
+
+def _parts(which: Column) -> Column:
+    """Into how many blocks the chosen rows of a group are split."""
+    weight = F.greatest("n", F.lit(BLOCK_CELLS // BLOCK_ROWS))
+    return F.coalesce(F.ceil(F.sum(F.when(which, weight)) / BLOCK_CELLS), F.lit(0)).cast("int")
 
 
-def _parts() -> Column:
-    """Into how many blocks a group of rows is split."""
-    return F.ceil(F.sum(F.greatest("n", F.lit(BLOCK_CELLS // BLOCK_ROWS))) / BLOCK_CELLS).cast("int")
+def _followers(cells: DataFrame) -> DataFrame:
+    """``(lead, row, n)``: rows that meet in a column, under the one of them that shares most of its sequences."""
+    leads = cells.groupBy("shingle").agg(F.min(F.struct((1 - F.col("shared") / F.col("n")).alias("lonely"), "row")).alias("lead"))
+    return stored(cells.join(leads, "shingle").select(F.col("lead.row").alias("lead"), "row", "n").distinct(), "followers")
 
 
-def _first_links(cells: DataFrame, rows: DataFrame) -> DataFrame:
-    """Multiply the rows of each column with the one that shares most of its sequences."""
-    lead = cells.groupBy("shingle").agg(F.min(F.struct((1 - F.col("shared") / F.col("n")).alias("lonely"), "row", "n")).alias("lead"))
-    near = (F.least("n", "lead.n") * 100 >= F.greatest("n", "lead.n") * LEAST) & (F.col("row") != F.col("lead.row"))
-    followers = stored(cells.join(lead, "shingle").where(near).select(F.col("lead.row").alias("lead"), "row", "n").distinct(), "followers")
-    parts = followers.groupBy("lead").agg(_parts().alias("parts"))
-    split = followers.join(parts, "lead").select(F.struct("lead", F.pmod(F.xxhash64("row"), "parts").cast("int").alias("part")).alias("block"), "row")
-    leads = parts.select("lead", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(F.struct("lead", "part").alias("block"), F.col("lead").alias("row"))
-    return stored(_multiply(split.union(leads), rows), "first-links")
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("row"), F.greatest(parts, F.lit(1))).cast("int")
 
 
-def _other_links(cells: DataFrame, rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Multiply all rows of the columns whose rows are not in one group yet."""
-    groups = connected_components(links, "a", "b").toDF("member", "grouped")
-    known = stored(lookup_join(cells, groups, "row", "member").withColumn("grouped", F.coalesce("grouped", "row")), "grouped-cells")
-    code = F.xxhash64("row")
-    columns = known.groupBy("shingle").agg(
-        F.min("grouped").alias("one"), F.max("grouped").alias("other"), _parts().alias("parts"),
-        F.struct(F.count(F.lit(1)), F.bit_xor(code), F.bit_xor(F.xxhash64(code))).alias("members"),
+def _first_links(followers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Multiply each block of a lead's followers, with the lead in all of them."""
+    parts = followers.groupBy("lead").agg(_parts(F.lit(True)).alias("parts"))
+    split = followers.where("row <> lead").join(parts, "lead").select("lead", _part("parts").alias("part"), "row")
+    leads = parts.select("lead", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("lead").alias("row"))
+    return stored(_multiply(split.union(leads).select(F.struct("lead", "part").alias("block"), "row"), rows), "first-links")
+
+
+def _other_links(followers: DataFrame, rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Multiply the followers that are not in their lead's group yet with all other blocks of the lead."""
+    split = followers.groupBy("lead").agg(_parts(F.lit(True)).alias("parts")).where("parts > 1").select("lead")
+    groups = connected_components(links, "a", "b").toDF("member", "in_group")
+    known = lookup_join(followers.join(split, "lead"), groups, "row", "member").select("lead", "row", "n", F.coalesce("in_group", "row").alias("grouped"))
+    known = stored(known, "split-followers")
+    own = known.where("row = lead").select("lead", F.col("grouped").alias("lead_group"))
+    sides = known.join(own, "lead").withColumn("apart", F.col("grouped") != F.col("lead_group"))
+    counts = sides.groupBy("lead").agg(_parts(~F.col("apart")).alias("near"), _parts(F.col("apart")).alias("far")).where("far > 0")
+    placed = sides.join(counts, "lead").withColumn("part", F.when(F.col("apart"), _part("far")).otherwise(_part("near")))
+    each_far = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("far") - 1)))
+    each_near = placed.where("apart").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("near") - 1)))
+    blocks_ = (
+        each_far.where("apart").select("lead", F.lit(True).alias("apart"), F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "row")
+        .union(each_far.where("not apart").select("lead", F.lit(False), "part", "with", "row"))
+        .union(each_near.select("lead", F.lit(False), "with", "part", "row"))
     )
-    # Columns of the same rows give the same product.
-    once = columns.where("one <> other").groupBy("members").agg(F.min(F.struct("shingle", "parts")).alias("column")).select("column.*")
-    split = known.join(once, "shingle").withColumn("own", F.pmod(code, "parts").cast("int"))
-    with_each = split.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    block = F.struct("shingle", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
-    return stored(_multiply(with_each.select(block.alias("block"), "row"), rows), "other-links")
+    return stored(_multiply(blocks_.select(F.struct("lead", "apart", "low", "high").alias("block"), "row"), rows), "other-links")
+
+
+def _all_links(rows: DataFrame) -> DataFrame:
+    followers = _followers(stored(_rare_cells(rows), "rare-cells"))
+    links = _first_links(followers, rows)
+    return links.union(_other_links(followers, rows, links))
 
 
 def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -234,15 +257,15 @@ def overlap_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     source = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
     documents = stored(_documents(source), "digests")
     classes = stored(documents.where("n > 0").groupBy("digest", "part", "n").agg(F.min("id").alias("first_id")), "classes")
-    rows = _linkable_rows(source, classes)
-    cells = _rare_cells(rows)
-    links = _first_links(cells, rows)
-    links = links.union(_other_links(cells, rows, links))
-    groups = connected_components(links, "a", "b").toDF("member", "grouped")
-    named = lookup_join(classes, groups, "digest", "member", keys_repeat=False).withColumn("grouped", F.coalesce("grouped", "digest"))
-    least = named.groupBy("grouped").agg(F.min("first_id").alias("component_id"))
-    named = stored(lookup_join(named.select("digest", F.col("grouped").alias("in_group")), least, "in_group", "grouped").select(F.col("digest").alias("row"), "component_id"), "named-groups")
-    found = lookup_join(documents, named, "digest", "row")
+    linkable = _linkable(source, classes)
+    groups = connected_components(_all_links(_matrix(source, linkable)), "a", "b").toDF("member", "in_group")
+    grouped = lookup_join(linkable, groups, "row", "member", keys_repeat=False)
+    grouped = stored(grouped.select(F.coalesce("in_group", "row").alias("grouped"), "first_id", F.col("digest").alias("linked")), "groups")
+    least = grouped.groupBy(F.col("grouped").alias("group")).agg(F.min("first_id").alias("component_id"))
+    linked = stored(lookup_join(grouped, least, "grouped", "group").select("linked", "component_id"), "linked")
+    named = lookup_join(classes, linked, "digest", "linked", keys_repeat=False)
+    named = stored(named.select(F.col("digest").alias("set"), F.coalesce("component_id", "first_id").alias("component_id")), "named-sets")
+    found = lookup_join(documents, named, "digest", "set")
     return found.select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
