@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_join
+from strata.operators.sizes import stored_once
 
 
 def check_primary_key(df: DataFrame, key: str) -> DataFrame:
@@ -76,15 +77,16 @@ def key_coverage(child: DataFrame, parent: DataFrame, child_key: str, parent_key
     """Rows of ``child`` whose key matches no ``parent`` key exactly (NULL
     keys included), or, with ``matched``, the rows that do match.
 
-    The parent side is reduced to its distinct keys and joined with the
-    skew-aware lookup join, so NULL or hot child keys do not land in one task.
+    The parent side is reduced to its distinct keys, which are stored, as the
+    join counts them first and ``parent`` may be costly.  The skew-aware lookup
+    join keeps NULL or hot child keys out of one task.
     """
     keys = (
         parent.select(F.col(parent_key).alias("_cover_key"))
         .where(F.col("_cover_key").isNotNull())
         .distinct()
-        .withColumn("_cover_hit", F.lit(True))
     )
+    keys = stored_once(keys, "covered-keys").withColumn("_cover_hit", F.lit(True))
     joined = lookup_join(child, keys, child_key, "_cover_key")
     hit = F.col("_cover_hit").isNotNull()
     return joined.where(hit if matched else ~hit).drop("_cover_key", "_cover_hit")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, new_run_dir
 
 _ROWS: dict[int, int] = {}
 
@@ -43,3 +43,10 @@ def row_count(df: DataFrame) -> int:
     if _write_once(df):
         _ROWS[key] = rows
     return rows
+
+
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a working table, for results that are counted or read more than once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

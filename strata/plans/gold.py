@@ -8,6 +8,8 @@ lines whose product or customer is unknown keep a NULL key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,9 +109,10 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select("product_key", *DIM_PRODUCT_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Sales fact: every silver sales line with the surrogate keys of its
-    current product version and its customer (NULL when unknown)."""
+    current product version and its customer (NULL when unknown).  ``keep``
+    names further columns of ``sales`` to pass on."""
     hot = HotKeys(sales, ["sls_prd_key", "sls_cust_id"])
     with_product = lookup_join(
         sales, products.select("product_key", "product_number"), "sls_prd_key", "product_number", hot=hot
@@ -127,6 +130,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *keep,
     )
 
 

@@ -7,6 +7,8 @@ other four are single-pass projections with no exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,10 +84,11 @@ def silver_products(crm_prd_info: DataFrame, loaded_at: str = LOADED_AT) -> Data
     )
 
 
-def silver_sales(crm_sales_details: DataFrame, loaded_at: str = LOADED_AT) -> DataFrame:
+def silver_sales(crm_sales_details: DataFrame, loaded_at: str = LOADED_AT, keep: Sequence[str] = ()) -> DataFrame:
     """Every sales line with parsed dates and repaired amount and price.
 
-    Both repairs read the raw values, never each other's result.
+    Both repairs read the raw values, never each other's result.  ``keep`` names
+    further columns to pass on.
     """
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return crm_sales_details.select(
@@ -99,6 +102,7 @@ def silver_sales(crm_sales_details: DataFrame, loaded_at: str = LOADED_AT) -> Da
         qty.alias("sls_quantity"),
         repair_price(sales, qty, price).alias("sls_price"),
         _stamp(loaded_at),
+        *keep,
     )
 
 

@@ -53,3 +53,9 @@ def test_questions_about_a_dimension_alone_write_nothing(spark, small_dir, monke
     monkeypatch.setattr(keys, "new_run_dir", None)  # numbering a dimension would call it
     assert explore.customers_by_country_from_tables(spark, small_dir).count() > 0
     assert analytics.cost_segments_from_tables(spark, small_dir).count() > 0
+
+
+def test_covered_keys_are_computed_once(spark, small_dir):
+    """The sold products come from a stored table, so the fact isn't computed again to find the unsold ones."""
+    plan = _plan(quality.unsold_products_from_tables(spark, small_dir))
+    assert "ReadSchema: struct<_cover_key:bigint>" in plan and "sls_prd_key" not in plan
