@@ -18,6 +18,7 @@ RAW_TABLES = (
     "erp_loc_a101",
     "erp_px_cat_g1v2",
     "sales_feed_lines",
+    "events",
 )
 
 
