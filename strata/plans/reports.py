@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata import AS_OF
 from strata.functions import CRM_GENDER_CODES, MARITAL_CODES, int_div, map_codes, month_diff, percent_text
 from strata.operators import lookup_join
+from strata.operators.sizes import stored_once
 from strata.plans.warehouse import Warehouse
 from strata.sources.raw import read_table
 
@@ -34,6 +35,27 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     ).orderBy("cohort_month", "order_month")
 
 
+def repeat_purchase_curve(fact: DataFrame) -> DataFrame:
+    """How many days pass before new customers order again.
+
+    Customers who haven't returned yet count as waiting until the last day of the
+    data, and only for the days they have waited so far (a Kaplan-Meier estimate).
+    """
+    days = fact.where("order_date is not null and customer_key is not null").select("customer_key", "order_date").distinct()
+    days = stored_once(days, "order-days")
+    last = F.lit(days.agg(F.max("order_date")).first()[0]).cast("date")
+    nth = F.row_number().over(Window.partitionBy("customer_key").orderBy("order_date"))
+    firsts = days.withColumn("nth", nth).where("nth <= 2").groupBy("customer_key").agg(F.min("order_date").alias("first"), F.max(F.when(F.col("nth") == 2, F.col("order_date"))).alias("second"))
+    waits = firsts.select(
+        F.date_diff(F.coalesce("second", last), "first").alias("days"), F.col("second").isNotNull().alias("came_back")
+    )
+    # From here on there is a row per number of days.
+    per = waits.groupBy("days").agg(F.count(F.lit(1)).alias("ended"), F.count_if("came_back").alias("returned"))
+    per = per.withColumn("at_risk", F.sum("ended").over(Window.orderBy(F.desc("days")))).where("returned > 0")
+    still_waiting = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return per.select("days", "at_risk", "returned", (1 - still_waiting).alias("returned_share"))
+
+
 def category_monthly_share(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's sales per month and their share of the month, to follow shifts in the mix."""
     dated = fact.where("order_date is not null")
@@ -103,6 +125,28 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     return both.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, orders and customers for every combination and roll-up of country, category and month.
+
+    The ``all_`` columns tell a total over a column from its unknown values, both
+    of which are NULL there.  Orders and customers are counted anew for each
+    roll-up, as one order may span several categories.  Lines are first summed per
+    order, customer and product, so that the roll-ups copy fewer rows.
+    """
+    lines = fact.groupBy(
+        F.col("customer_key").alias("_ck"), F.col("product_key").alias("_pk"), "order_number", _month("order_date").alias("order_month")
+    ).agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_quantity"))
+    placed = lookup_join(lines, customers.select("customer_key", "country"), "_ck", "customer_key")
+    placed = lookup_join(placed, products.select("product_key", "category"), "_pk", "product_key")
+    levels = ("country", "category", "order_month")
+    totals = placed.cube(*levels).agg(
+        *[(F.grouping(c) == 1).alias(n) for c, n in zip(levels, ("all_countries", "all_categories", "all_months"))],
+        F.sum("_sales").alias("total_sales"), F.sum("_quantity").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"), F.count_distinct("_ck").alias("total_customers"),
+    )
+    return totals.select("all_countries", "all_categories", "all_months", *levels, "total_sales", "total_quantity", "total_orders", "total_customers")
+
+
 def customer_history(crm_cust_info: DataFrame) -> DataFrame:
     """Versions of each CRM customer with their validity; an unchanged record starts no new version."""
     raw = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
@@ -124,6 +168,10 @@ def customer_cohorts_from_tables(spark: SparkSession, source_dir: str) -> DataFr
     return customer_cohorts(Warehouse(spark, source_dir).fact_sales)
 
 
+def repeat_purchase_curve_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return repeat_purchase_curve(Warehouse(spark, source_dir).fact_sales)
+
+
 def category_monthly_share_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return category_monthly_share(w.fact_sales, w.dim_products)
@@ -143,6 +191,11 @@ def products_bought_together_from_tables(spark: SparkSession, source_dir: str) -
     return products_bought_together(read_table(spark, source_dir, "crm_sales_details"))
 
 
+def sales_cube_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return sales_cube(w.fact_sales, w.dim_customers, w.dim_products)
+
+
 def customer_history_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_history(read_table(spark, source_dir, "crm_cust_info"))
 
@@ -192,3 +245,18 @@ SELECT c.a AS product_a, c.b AS product_b, c.k AS orders_together, na.n AS order
        CAST(c.k AS DOUBLE) * t.n / (CAST(na.n AS DOUBLE) * nb.n) AS lift
 FROM c JOIN n na ON na.p = c.a JOIN n nb ON nb.p = c.b, t
 """
+SALES_CUBE_SQL = """
+, l AS (SELECT c.country, p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, f.*
+        FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key LEFT JOIN dim_products p ON f.product_key = p.product_key)
+SELECT grouping(country) = 1 AS all_countries, grouping(category) = 1 AS all_categories, grouping(order_month) = 1 AS all_months,
+       country, category, order_month, CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       count(DISTINCT order_number) AS total_orders, count(DISTINCT customer_key) AS total_customers
+FROM l GROUP BY CUBE (country, category, order_month)
+"""
+REPEAT_PURCHASE_CURVE_SQL = """
+, d AS (SELECT DISTINCT customer_key, order_date FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+n AS (SELECT *, lead(order_date) OVER w AS second, row_number() OVER w AS k FROM d WINDOW w AS (PARTITION BY customer_key ORDER BY order_date)),
+t AS (SELECT coalesce(second, (SELECT max(order_date) FROM d)) - order_date AS days, second IS NOT NULL AS came_back FROM n WHERE k = 1),
+r AS (SELECT days, (SELECT count(*) FROM t o WHERE o.days >= t.days) AS at_risk, count(*) AS returned FROM t WHERE came_back GROUP BY days)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned, 1 - product(1 - returned / at_risk) OVER (ORDER BY days) AS returned_share FROM r
+"""

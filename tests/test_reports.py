@@ -18,6 +18,8 @@ from tests.conftest import duck_for
         (reports.customer_cohorts_from_tables, with_layers(reports.CUSTOMER_COHORTS_SQL)),
         (reports.product_report_from_tables, with_layers(reports.PRODUCT_REPORT_SQL)),
         (reports.product_margin_from_tables, with_layers(reports.PRODUCT_MARGIN_SQL)),
+        (reports.sales_cube_from_tables, with_layers(reports.SALES_CUBE_SQL)),
+        (reports.repeat_purchase_curve_from_tables, with_layers(reports.REPEAT_PURCHASE_CURVE_SQL)),
         (reports.products_bought_together_from_tables, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ],
 )
@@ -59,3 +61,11 @@ def test_customer_history_ends_in_the_clean_customers(spark, any_dir):
     current = reports.customer_history_from_tables(spark, any_dir).where("is_current").select(columns)
     clean = silver_customers_from_tables(spark, any_dir).select(columns)
     assert current.count() == clean.count() and current.exceptAll(clean).count() == 0
+
+
+def test_repeat_purchases_by_hand(spark):
+    """Customers 1 and 2 return after 2 and 5 days; 3 and 4 haven't, after 3 and 9 days."""
+    rows = [(1, day(1)), (1, day(1)), (1, day(1, 3)), (1, day(1, 4)), (2, day(1)), (2, day(1, 6)), (3, day(1, 7)), (4, day(1)), (None, day(1, 30)), (4, None), (5, day(1, 10))]
+    got = reports.repeat_purchase_curve(spark.createDataFrame(rows, "customer_key long, order_date date")).collect()
+    assert [tuple(r)[:3] for r in got] == [(2, 4, 1), (5, 2, 1)]
+    assert [r.returned_share for r in got] == pytest.approx([1 / 4, 1 - 3 / 4 * 1 / 2])
