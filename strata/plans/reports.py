@@ -130,21 +130,32 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
     The ``all_`` columns tell a total over a column from its unknown values, both
     of which are NULL there.  Orders and customers are counted anew for each
-    roll-up, as one order may span several categories.  Lines are first summed per
-    order, customer and product, so that the roll-ups copy fewer rows.
+    roll-up, as one order may span several categories.  Lines aren't copied for
+    that: each order and each customer is gathered once, with the totals it counts in.
     """
-    lines = fact.groupBy(
-        F.col("customer_key").alias("_ck"), F.col("product_key").alias("_pk"), "order_number", _month("order_date").alias("order_month")
-    ).agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_quantity"))
-    placed = lookup_join(lines, customers.select("customer_key", "country"), "_ck", "customer_key")
-    placed = lookup_join(placed, products.select("product_key", "category"), "_pk", "product_key")
-    levels = ("country", "category", "order_month")
-    totals = placed.cube(*levels).agg(
-        *[(F.grouping(c) == 1).alias(n) for c, n in zip(levels, ("all_countries", "all_categories", "all_months"))],
-        F.sum("_sales").alias("total_sales"), F.sum("_quantity").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"), F.count_distinct("_ck").alias("total_customers"),
-    )
-    return totals.select("all_countries", "all_categories", "all_months", *levels, "total_sales", "total_quantity", "total_orders", "total_customers")
+    levels, flags = ("country", "category", "order_month"), ("all_countries", "all_categories", "all_months")
+    lines = fact.select(F.col("customer_key").alias("_ck"), F.col("product_key").alias("_pk"), "order_number", _month("order_date").alias("order_month"), "sales_amount", "quantity")
+    placed = lookup_join(lines, products.select("product_key", "category"), "_pk", "product_key")
+    placed = lookup_join(placed, customers.select("customer_key", "country"), "_ck", "customer_key")
+    placed = stored_once(placed.select("_ck", "order_number", *levels, "sales_amount", "quantity"), "placed-sales")
+
+    # One row per combination that occurs, then one for each total that it is part of.
+    cells = stored_once(placed.groupBy(*levels).agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_quantity")), "sales-cells")
+    rolled = [F.struct(*[F.lit(bool(i >> k & 1)).alias(f) for k, f in enumerate(flags)], *[(F.lit(None) if i >> k & 1 else F.col(c)).cast(cells.schema[c].dataType).alias(c) for k, c in enumerate(levels)]) for i in range(8)]
+    parts = cells.select(F.struct(*levels).alias("cell"), "_sales", "_quantity", F.explode(F.array(*rolled)).alias("total"))
+    sums = parts.groupBy("total").agg(F.sum("_sales").alias("total_sales"), F.sum("_quantity").alias("total_quantity"))
+    totals = stored_once(sums.withColumn("id", F.monotonically_increasing_id()), "sales-totals")
+    counted_in = parts.join(totals.select("total", "id"), "total").groupBy("cell").agg(F.collect_list("id").alias("ids"))
+    counted_in = stored_once(counted_in.select(*[F.col(f"cell.{c}").alias(f"_{c}") for c in levels], "ids"), "sales-cell-totals")
+
+    def distinct(key: str, name: str) -> DataFrame:
+        """``(id, name)``: how many values of ``key`` each total has."""
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in levels]
+        seen = placed.where(F.col(key).isNotNull()).join(counted_in, same).groupBy(key).agg(F.collect_set("ids").alias("ids"))
+        return seen.select(F.explode(F.array_distinct(F.flatten("ids"))).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias(name))
+
+    counts = totals.join(distinct("order_number", "total_orders"), "id", "left").join(distinct("_ck", "total_customers"), "id", "left")
+    return counts.select("total.*", "total_sales", "total_quantity", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total_orders", "total_customers")])
 
 
 def customer_history(crm_cust_info: DataFrame) -> DataFrame:

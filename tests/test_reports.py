@@ -69,3 +69,19 @@ def test_repeat_purchases_by_hand(spark):
     got = reports.repeat_purchase_curve(spark.createDataFrame(rows, "customer_key long, order_date date")).collect()
     assert [tuple(r)[:3] for r in got] == [(2, 4, 1), (5, 2, 1)]
     assert [r.returned_share for r in got] == pytest.approx([1 / 4, 1 - 3 / 4 * 1 / 2])
+
+
+def test_cube_by_hand_without_copied_lines(spark):
+    fact = spark.createDataFrame(
+        [(1, 1, "a", day(1), 10, 1), (1, 2, "a", day(1), 5, 1), (2, 1, "b", None, 7, 2), (None, 9, None, day(1), None, 1)],
+        "customer_key long, product_key long, order_number string, order_date date, sales_amount int, quantity int",
+    )
+    customers = spark.createDataFrame([(1, "X"), (2, None)], "customer_key long, country string")
+    products = spark.createDataFrame([(1, "A"), (2, "B")], "product_key long, category string")
+    cube = reports.sales_cube(fact, customers, products)
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()}
+    assert got[True, True, True, None, None, None] == (22, 5, 2, 2)
+    assert got[False, True, True, None, None, None] == (7, 3, 1, 1)  # an unknown country, not all of them
+    assert got[False, True, True, "X", None, None] == (15, 2, 1, 1)  # one order over two categories
+    assert got[False, False, False, None, None, day(1)] == (None, 1, 0, 0)
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
