@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from strata.operators import joins
 from strata.functions import (
     COUNTRY_CODES,
     CRM_GENDER_CODES,
@@ -165,3 +166,8 @@ def test_only_write_once_tables_have_remembered_counts(spark, small_dir):
     w = Warehouse(spark, small_dir)
     assert sizes._write_once(w.dim_customers.select("customer_key", "customer_id"))
     assert not sizes._write_once(read_table(spark, small_dir, "crm_cust_info"))
+
+
+def test_long_lists_count_towards_the_size_of_a_dimension(spark):
+    dim = spark.range(10).selectExpr("id as k", "sequence(1, 1000) as numbers", "cast(null as array<bigint>) as none")
+    assert 40_000 <= joins.estimated_bytes(dim, 10) <= 41_000
