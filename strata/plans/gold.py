@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata import AS_OF
 from strata.functions import int_div, month_diff, year_diff
 from strata.operators import dense_key, lookup_join
-from strata.operators.joins import HotKeys
+from strata.operators.joins import HotKeys, lookup_joins
 
 UNKNOWN = "n/a"
 
@@ -57,8 +57,7 @@ def enriched_customers(customers: DataFrame, demographics: DataFrame, locations:
     exact CRM key.  Repeated ERP ids multiply rows, as in the dimension."""
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
-    joined = lookup_join(customers, demo, "cst_key", "_demo_cid")
-    return lookup_join(joined, loc, "cst_key", "_loc_cid")
+    return lookup_joins(customers, "cst_key", [(demo, "_demo_cid"), (loc, "_loc_cid")])
 
 
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

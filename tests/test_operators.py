@@ -171,3 +171,20 @@ def test_only_write_once_tables_have_remembered_counts(spark, small_dir):
 def test_long_lists_count_towards_the_size_of_a_dimension(spark):
     dim = spark.range(10).selectExpr("id as k", "sequence(1, 1000) as numbers", "cast(null as array<bigint>) as none")
     assert 40_000 <= joins.estimated_bytes(dim, 10) <= 41_000
+
+
+def test_joins_by_one_key_shuffle_the_large_side_once(spark):
+    big = spark.range(100).selectExpr("if(id % 5 = 0, null, id % 7) as k", "id as n")
+    a = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "ka long, va string")
+    b = spark.createDataFrame([(1, "x"), (3, "y")], "kb long, vb string")
+    joined = joins.lookup_joins(big, "k", [(a, "ka"), (b, "kb")], broadcast_max_rows=0, sample_fraction=1.0)
+    plain = big.join(a, big["k"] == a["ka"], "left").join(b, big["k"] == b["kb"], "left")
+    assert joined.columns == plain.columns
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, plain.collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joins.lookup_joins(big, "k", [(a, "ka"), (b, "kb")], broadcast_max_rows=0, sample_fraction=1.0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 3  # the large side and each dimension
