@@ -197,7 +197,7 @@ def monthly_sales_from_tables(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def running_sales_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return running_sales(Warehouse(spark, source_dir).fact_sales)
+    return running_sales(Warehouse(spark, source_dir).sales_lines)
 
 
 def product_performance_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:

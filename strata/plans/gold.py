@@ -17,6 +17,7 @@ from strata import AS_OF
 from strata.functions import int_div, month_diff, year_diff
 from strata.operators import dense_key, lookup_join
 from strata.operators.joins import HotKeys, lookup_joins
+from strata.operators.sizes import stored_once
 
 UNKNOWN = "n/a"
 
@@ -133,6 +134,19 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep
     )
 
 
+def sales_lines(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sales fact without customer keys, for questions that don't tell customers apart.
+
+    Such questions only need to know which customers have several rows in the
+    dimension, because their lines count as often.  Few do, so the sales
+    needn't be shuffled to look them up.
+    """
+    rows = customers.where("customer_id is not null").groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    several = stored_once(rows.where("_rows > 1"), "repeated-customers")
+    each = several.select("customer_id", F.explode(F.sequence(F.lit(1), "_rows")).alias("customer_key"))
+    return fact_sales(sales, products, each).drop("customer_key")
+
+
 def age_group(age):
     return (
         F.when(age < 20, "Under 20")

@@ -124,6 +124,13 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.silver_sales, self.dim_products, self.dim_customers)
 
+    @property
+    def sales_lines(self) -> DataFrame:
+        """The sales fact for questions that don't tell customers apart: as many rows, but no customer key."""
+        if "fact_sales" in self.__dict__:
+            return self.fact_sales.drop("customer_key")
+        return gold.sales_lines(self.silver_sales, self.dim_products, self.customers)
+
     @cached_property
     def report_customers(self) -> DataFrame:
         return gold.customer_report(self.fact_sales, self.dim_customers, self.as_of)
