@@ -207,7 +207,7 @@ def product_performance_from_tables(spark: SparkSession, source_dir: str) -> Dat
 
 def category_share_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return category_share(w.fact_sales, w.dim_products)
+    return category_share(w.sales_lines, w.dim_products)
 
 
 def cost_segments_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
