@@ -185,7 +185,7 @@ def repeat_purchase_curve_from_tables(spark: SparkSession, source_dir: str) -> D
 
 def category_monthly_share_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return category_monthly_share(w.fact_sales, w.dim_products)
+    return category_monthly_share(w.sales_lines, w.dim_products)
 
 
 def product_report_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
