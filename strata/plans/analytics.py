@@ -202,7 +202,7 @@ def running_sales_from_tables(spark: SparkSession, source_dir: str) -> DataFrame
 
 def product_performance_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return product_performance(w.fact_sales, w.dim_products)
+    return product_performance(w.sales_lines, w.dim_products)
 
 
 def category_share_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -282,7 +282,7 @@ def avg_cost_by_category_from_tables(spark: SparkSession, source_dir: str) -> Da
 
 def revenue_by_category_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return revenue_by_category(w.fact_sales, w.dim_products)
+    return revenue_by_category(w.sales_lines, w.dim_products)
 
 
 def revenue_by_customer_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,17 +297,17 @@ def items_by_country_from_tables(spark: SparkSession, source_dir: str) -> DataFr
 
 def top_products_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return top_products(w.fact_sales, w.dim_products)
+    return top_products(w.sales_lines, w.dim_products)
 
 
 def ranked_products_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return ranked_products(w.fact_sales, w.dim_products)
+    return ranked_products(w.sales_lines, w.dim_products)
 
 
 def bottom_products_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return bottom_products(w.fact_sales, w.dim_products)
+    return bottom_products(w.sales_lines, w.dim_products)
 
 
 def top_customers_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
