@@ -7,6 +7,7 @@ to review.  ``quality_scorecard`` runs every check and counts its rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,9 @@ from strata.operators.checks import (
     melt,
     value_counts,
 )
+from strata.operators.joins import lookup_join
+from strata.operators.sizes import stored_once
+from strata.plans import gold
 from strata.plans.gold import enriched_customers, prefer_source
 from strata.plans.warehouse import Warehouse
 from strata.session import new_run_dir
@@ -190,9 +194,27 @@ def orphan_erp_customers(w: Warehouse) -> DataFrame:
     return _union(parts)
 
 
+def _with_unknown(sales: DataFrame, lookups: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """The ``sales`` lines that have no match in at least one dimension, given as (key, dimension, its key)."""
+    unknown, flagged = F.lit(False), sales
+    for i, (key, dim, dim_key) in enumerate(lookups):
+        used = sales.select(F.col(key).alias(f"_unknown{i}")).where(F.col(key).isNotNull()).distinct()
+        missing = stored_once(used.join(dim.select(dim_key), F.col(f"_unknown{i}") == F.col(dim_key), "left_anti"), "unknown-keys")
+        flagged = lookup_join(flagged, missing, key, f"_unknown{i}")
+        unknown = unknown | F.col(key).isNull() | F.col(f"_unknown{i}").isNotNull()
+    return flagged.where(unknown).select(*sales.columns)
+
+
 def fact_integrity_check(w: Warehouse) -> DataFrame:
-    f = w.fact_sales
-    return f.where(F.col("customer_key").isNull() | F.col("product_key").isNull())
+    """Fact rows without a customer or product.
+
+    Few lines lack one, so these are found by their keys alone, and only they are looked up.
+    """
+    if "fact_sales" in w.__dict__:
+        return w.fact_sales.where(F.col("customer_key").isNull() | F.col("product_key").isNull())
+    lookups = [("sls_prd_key", w.dim_products, "product_number"), ("sls_cust_id", w.dim_customers, "customer_id")]
+    suspects = stored_once(_with_unknown(w.silver_sales, lookups), "unmatched-sales")
+    return gold.fact_sales(suspects, w.dim_products, w.dim_customers)
 
 
 def unsold_products(w: Warehouse) -> DataFrame:

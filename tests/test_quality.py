@@ -77,3 +77,11 @@ def test_cleaning_effect_agrees_with_the_scorecard(spark, any_dir):
     for check in quality.LAYER_CHECKS[6:]:
         assert effect[check][1] == score[check]
     assert effect["untrimmed_values"][1] < effect["untrimmed_values"][0]
+
+
+def test_only_unmatched_sales_are_looked_up(spark):
+    sales = spark.createDataFrame([(1, "p", 1), (2, "p", 9), (3, "x", 1), (4, None, 1), (5, "p", None), (5, "p", None)], "line int, product string, customer long")
+    products = spark.createDataFrame([("p",), (None,)], "number string")
+    customers = spark.createDataFrame([(1,), (1,), (None,)], "id long")
+    found = quality._with_unknown(sales, [("product", products, "number"), ("customer", customers, "id")])
+    assert sorted(r.line for r in found.collect()) == [2, 3, 4, 5, 5]
