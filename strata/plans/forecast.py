@@ -120,4 +120,4 @@ def sales_forecast(monthly: DataFrame) -> DataFrame:
 
 def sales_forecast_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return sales_forecast(monthly_category_sales(w.fact_sales, w.dim_products, w.as_of))
+    return sales_forecast(monthly_category_sales(w.sales_lines, w.dim_products, w.as_of))
